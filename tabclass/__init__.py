@@ -10,3 +10,11 @@ Every operator takes and returns Spark DataFrames.  The package is organised as
 """
 
 __all__ = ["sources", "functions", "operators", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions run inside Spark tasks (Arrow kernels, pandas UDFs) are shipped with their
+# code, so executors need the package neither installed nor on their path.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

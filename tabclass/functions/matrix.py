@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import sys
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-
-# Ship this module's code with the tasks that use it, so Python workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 PAIR_SCHEMA = ("feature_a string, feature_b string, n long, sa double, sb double, "
                "saa double, sbb double, sab double, min_a double, max_a double, "
@@ -77,3 +72,61 @@ def pairwise_moments(batches, features: list[str], centre: list[float]):
             out["min_b"].append(float(lo[b, a]))
             out["max_b"].append(float(hi[b, a]))
     yield pa.RecordBatch.from_pydict(out)
+
+
+def round_significant(d: np.ndarray, digits: int = 9) -> np.ndarray:
+    """Distances rounded to ``digits`` significant digits, so near-equal ones tie."""
+    out = np.array(d, dtype="float64", copy=True)
+    pos = np.isfinite(out) & (out > 0)
+    if pos.any():
+        scale = 10.0 ** (digits - 1 - np.floor(np.log10(out[pos])))
+        out[pos] = np.round(out[pos] * scale) / scale
+    return out
+
+
+def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
+                     k: int, exclude_self: bool = False, q_chunk: int = 64,
+                     c_chunk: int = 2048):
+    """Exact k nearest candidates of every query row within one block pair.
+
+    Squared differences are summed directly (no dot-product shortcut, which adds noise
+    that reorders ties).  Order is (distance rounded to 9 significant digits, candidate
+    id).  With ``exclude_self`` a candidate with the query's own id is skipped.
+    Returns parallel arrays (query id, rank 1..k, candidate id, distance).
+    """
+    out_q, out_r, out_c, out_d = [], [], [], []
+    if len(q_ids) == 0 or len(c_ids) == 0:
+        return (np.array([], "int64"), np.array([], "int32"), np.array([], "int64"),
+                np.array([], "float64"))
+    for s in range(0, len(q_ids), q_chunk):
+        qi, qx = q_ids[s:s + q_chunk], q[s:s + q_chunk]
+        best_d = np.full((len(qi), 0), np.inf)
+        best_id = np.zeros((len(qi), 0), dtype="int64")
+        for t in range(0, len(c_ids), c_chunk):
+            ci, cx = c_ids[t:t + c_chunk], c[t:t + c_chunk]
+            diff = qx[:, None, :] - cx[None, :, :]
+            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            if exclude_self:
+                dist = np.where(qi[:, None] == ci[None, :], np.inf, dist)
+            cand_d = np.concatenate([best_d, dist], axis=1)
+            cand_id = np.concatenate([best_id, np.broadcast_to(ci, dist.shape)], axis=1)
+            m = min(k, cand_d.shape[1])
+            rd = round_significant(cand_d)
+            kth = np.partition(rd, m - 1, axis=1)[:, m - 1]
+            new_d = np.full((len(qi), m), np.inf)
+            new_id = np.zeros((len(qi), m), dtype="int64")
+            for r in range(len(qi)):
+                sel = np.nonzero(rd[r] <= kth[r])[0]
+                order = sel[np.lexsort((cand_id[r, sel], rd[r, sel]))][:m]
+                new_d[r, :len(order)] = cand_d[r, order]
+                new_id[r, :len(order)] = cand_id[r, order]
+            best_d, best_id = new_d, new_id
+        for r in range(len(qi)):
+            ok = np.isfinite(best_d[r])
+            n = int(ok.sum())
+            out_q.append(np.full(n, qi[r], dtype="int64"))
+            out_r.append(np.arange(1, n + 1, dtype="int32"))
+            out_c.append(best_id[r][ok])
+            out_d.append(best_d[r][ok])
+    return (np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_c),
+            np.concatenate(out_d))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import sys
 
 import numpy as np
 import pandas as pd
@@ -11,10 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DoubleType
-from pyspark import cloudpickle
-
-# Ship this module's code with the UDFs it defines, so Python workers need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def pearson(y: Column, x: Column) -> Column:
