@@ -143,7 +143,7 @@ def fit_decision_tree(train: DataFrame, features: list[str], label: str = "label
 def fit_random_forest(train: DataFrame, features: list[str], label: str = "label",
                       key: str = "module_id", n_trees: int = 100,
                       max_depth: int | None = None, min_samples_split: int = 2,
-                      max_bins: int = 256, seed: int = 42) -> MLlibModel:
+                      max_bins: int = 64, seed: int = 42) -> MLlibModel:
     """Bootstrapped Gini trees, floor(sqrt(d)) candidate features per split, probability =
     mean over trees of the leaf's class share.
 
@@ -156,7 +156,8 @@ def fit_random_forest(train: DataFrame, features: list[str], label: str = "label
         maxDepth=MAX_TREE_DEPTH if max_depth is None else min(max_depth, MAX_TREE_DEPTH),
         minInstancesPerNode=max(1, math.ceil(min_samples_split / 2)),
         featureSubsetStrategy=str(max(1, math.floor(math.sqrt(d)))), bootstrap=True,
-        subsamplingRate=1.0, maxBins=max_bins, seed=seed, cacheNodeIds=True)
+        subsamplingRate=1.0, maxBins=max_bins, seed=seed, cacheNodeIds=True,
+        maxMemoryInMB=128)
     return MLlibModel(rf.fit(_vectors(_stable(train, key), features)), list(features))
 
 

@@ -394,3 +394,11 @@ def tuned_forest_comparison(prep: Prepared, grid: dict = FOREST_GRID) -> DataFra
 
 def tuned_forest_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tuned_forest_comparison(_prepared(spark, data_dir))
+
+
+def naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: confusion counts, metrics and ROC area of Gaussian naive Bayes on the
+    hold-out rows, after the train-only imputation and scaling."""
+    scores = gaussian_nb_scores(spark, data_dir).withColumn("model", F.lit(ML.MODEL_NAMES["gnb"]))
+    return M.evaluate(scores, ["model"]).select("model", "tn", "fp", "fn", "tp", "accuracy",
+                                                "precision", "recall", "f1", "auc", "rmse")
