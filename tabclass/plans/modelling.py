@@ -207,14 +207,17 @@ def resample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_resampling(smote_rows(_prepared(spark, data_dir)))
 
 
-def predictions(prep: Prepared, models: list[str] = MODEL_KEYS) -> DataFrame:
+def predictions(prep: Prepared, models: list[str] = MODEL_KEYS,
+                forest: dict | None = None) -> DataFrame:
     """Test-row scores of every model, fitted on the training rows ('baseline') and on
-    the oversampled training rows ('smote'); the test rows are never oversampled."""
+    the oversampled training rows ('smote'); the test rows are never oversampled.
+    ``forest`` (n_trees, max_depth, min_samples_split) sets the forest in both stages."""
     resampled = smote_rows(prep).checkpoint(eager=True)
     parts = []
     for stage, train in (("baseline", prep.train), ("smote", resampled)):
         for name in models:
-            scored = fit_model(name, train, prep.features).transform(prep.test)
+            extra = (forest or {}) if name == "rf" else {}
+            scored = fit_model(name, train, prep.features, **extra).transform(prep.test)
             parts.append(scored.select(F.lit(stage).alias("stage"),
                                        F.lit(ML.MODEL_NAMES[name]).alias("model"),
                                        "module_id", "label", "score", "prediction"))
@@ -402,3 +405,39 @@ def naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = gaussian_nb_scores(spark, data_dir).withColumn("model", F.lit(ML.MODEL_NAMES["gnb"]))
     return M.evaluate(scores, ["model"]).select("model", "tn", "fp", "fn", "tp", "accuracy",
                                                 "precision", "recall", "f1", "auc", "rmse")
+
+
+def experiment_report(table: DataFrame, grid: dict = FOREST_GRID) -> DataFrame:
+    """The whole modelling job on one modelling table, as one row per model.
+
+    Cross-validates all five models on the whole table (preprocessing refitted per
+    fold), splits, learns train-only preprocessing, tunes the forest on the training
+    rows' folds, fits the five models (the forest with the tuned settings) before and
+    after oversampling, scores the untouched test rows and compares the stages.
+    """
+    cv = cv_report(cross_validated_scores(table, MODEL_KEYS).checkpoint(eager=True))
+    prep = prepare(table)
+    _, best = grid_search_table(prep, grid)
+    forest = {"n_trees": best["n_estimators"], "max_depth": best["max_depth"],
+              "min_samples_split": best["min_samples_split"]}
+    board = leaderboard_from(predictions(prep, forest=forest).checkpoint(eager=True))
+    base = board.filter(F.col("stage") == "baseline").select(
+        "model", F.col("rank").alias("holdout_rank"), F.col("f1").alias("f1_before"),
+        F.col("recall").alias("recall_before"), F.col("auc").alias("auc_before"))
+    after = board.filter(F.col("stage") == "smote").select(
+        "model", F.col("rank").alias("smote_rank"), F.col("f1").alias("f1_after"),
+        F.col("recall").alias("recall_after"), F.col("auc").alias("auc_after"))
+    return (cv.select("model", F.col("mean_f1").alias("cv_mean_f1"),
+                      F.col("std_f1").alias("cv_std_f1"), F.col("rank").alias("cv_rank"))
+            .join(base, "model").join(after, "model")
+            .select("model", "cv_mean_f1", "cv_std_f1", "cv_rank", "holdout_rank", "f1_before",
+                    "recall_before", "auc_before", "smote_rank", "f1_after", "recall_after",
+                    "auc_after", (F.col("f1_after") - F.col("f1_before")).alias("f1_delta"),
+                    (F.col("recall_after") - F.col("recall_before")).alias("recall_delta"),
+                    F.lit(best["n_estimators"]).alias("forest_n_estimators"),
+                    F.lit(best["max_depth"]).cast("int").alias("forest_max_depth"),
+                    F.lit(best["min_samples_split"]).alias("forest_min_samples_split")))
+
+
+def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return experiment_report(labelled_table(spark, data_dir))
