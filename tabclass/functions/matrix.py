@@ -85,48 +85,58 @@ def round_significant(d: np.ndarray, digits: int = 9) -> np.ndarray:
 
 
 def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
-                     k: int, exclude_self: bool = False, q_chunk: int = 64,
-                     c_chunk: int = 2048):
+                     k: int, exclude_self: bool = False, cells: int = 1 << 22):
     """Exact k nearest candidates of every query row within one block pair.
 
-    Squared differences are summed directly (no dot-product shortcut, which adds noise
-    that reorders ties).  Order is (distance rounded to 9 significant digits, candidate
-    id).  With ``exclude_self`` a candidate with the query's own id is skipped.
-    Returns parallel arrays (query id, rank 1..k, candidate id, distance).
+    Candidates are screened with the fast expansion |q|^2 + |c|^2 - 2 q.c and a generous
+    bound on its rounding error, so every candidate that can be among the k nearest
+    survives; survivors get their distance from directly summed squared differences
+    (the expansion alone adds noise that reorders ties).  Order is (distance rounded to
+    9 significant digits, candidate id).  With ``exclude_self`` a candidate with the
+    query's own id is skipped.  Returns parallel arrays (query id, rank 1..k,
+    candidate id, distance).
     """
-    out_q, out_r, out_c, out_d = [], [], [], []
+    empty = (np.array([], "int64"), np.array([], "int32"), np.array([], "int64"),
+             np.array([], "float64"))
     if len(q_ids) == 0 or len(c_ids) == 0:
-        return (np.array([], "int64"), np.array([], "int32"), np.array([], "int64"),
-                np.array([], "float64"))
+        return empty
+    cn = np.einsum("ij,ij->i", c, c)
+    c_chunk = min(len(c_ids), max(k + 1, cells // 64))
+    q_chunk = max(1, cells // c_chunk)
+    out_q, out_r, out_c, out_d = [], [], [], []
     for s in range(0, len(q_ids), q_chunk):
         qi, qx = q_ids[s:s + q_chunk], q[s:s + q_chunk]
-        best_d = np.full((len(qi), 0), np.inf)
-        best_id = np.zeros((len(qi), 0), dtype="int64")
+        qn = np.einsum("ij,ij->i", qx, qx)
+        kept_idx, kept_d2 = [[] for _ in qi], [[] for _ in qi]
         for t in range(0, len(c_ids), c_chunk):
-            ci, cx = c_ids[t:t + c_chunk], c[t:t + c_chunk]
-            diff = qx[:, None, :] - cx[None, :, :]
-            dist = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+            cx, cnn = c[t:t + c_chunk], cn[t:t + c_chunk]
+            d2 = qn[:, None] + cnn[None, :] - 2.0 * (qx @ cx.T)
+            err = 1e-9 * (qn[:, None] + cnn[None, :]) + 1e-300
             if exclude_self:
-                dist = np.where(qi[:, None] == ci[None, :], np.inf, dist)
-            cand_d = np.concatenate([best_d, dist], axis=1)
-            cand_id = np.concatenate([best_id, np.broadcast_to(ci, dist.shape)], axis=1)
-            m = min(k, cand_d.shape[1])
-            rd = round_significant(cand_d)
-            kth = np.partition(rd, m - 1, axis=1)[:, m - 1]
-            new_d = np.full((len(qi), m), np.inf)
-            new_id = np.zeros((len(qi), m), dtype="int64")
-            for r in range(len(qi)):
-                sel = np.nonzero(rd[r] <= kth[r])[0]
-                order = sel[np.lexsort((cand_id[r, sel], rd[r, sel]))][:m]
-                new_d[r, :len(order)] = cand_d[r, order]
-                new_id[r, :len(order)] = cand_id[r, order]
-            best_d, best_id = new_d, new_id
+                d2 = np.where(qi[:, None] == c_ids[t:t + c_chunk][None, :], np.inf, d2)
+            m = min(k, d2.shape[1])
+            kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
+            limit = (kth + 2.0 * err.max(axis=1)) * (1.0 + 1e-7)
+            keep = (d2 - err) <= limit[:, None]
+            rows, cols = np.nonzero(keep)
+            for r, col in zip(rows, cols):
+                kept_idx[r].append(t + col)
+                kept_d2[r].append(d2[r, col])
         for r in range(len(qi)):
-            ok = np.isfinite(best_d[r])
-            n = int(ok.sum())
+            idx = np.asarray(kept_idx[r], dtype="int64")
+            if exclude_self and len(idx):
+                idx = idx[c_ids[idx] != qi[r]]
+            if len(idx) == 0:
+                continue
+            diff = c[idx] - qx[r]
+            dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+            order = np.lexsort((c_ids[idx], round_significant(dist)))[:k]
+            n = len(order)
             out_q.append(np.full(n, qi[r], dtype="int64"))
             out_r.append(np.arange(1, n + 1, dtype="int32"))
-            out_c.append(best_id[r][ok])
-            out_d.append(best_d[r][ok])
+            out_c.append(c_ids[idx][order])
+            out_d.append(dist[order])
+    if not out_q:
+        return empty
     return (np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_c),
             np.concatenate(out_d))
