@@ -8,6 +8,7 @@ fold's validation rows reach its own fit.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -213,14 +214,18 @@ def predictions(prep: Prepared, models: list[str] = MODEL_KEYS,
     the oversampled training rows ('smote'); the test rows are never oversampled.
     ``forest`` (n_trees, max_depth, min_samples_split) sets the forest in both stages."""
     resampled = smote_rows(prep).checkpoint(eager=True)
-    parts = []
-    for stage, train in (("baseline", prep.train), ("smote", resampled)):
-        for name in models:
-            extra = (forest or {}) if name == "rf" else {}
-            scored = fit_model(name, train, prep.features, **extra).transform(prep.test)
-            parts.append(scored.select(F.lit(stage).alias("stage"),
-                                       F.lit(ML.MODEL_NAMES[name]).alias("model"),
-                                       "module_id", "label", "score", "prediction"))
+    trains = {"baseline": prep.train, "smote": resampled}
+
+    def one(task: tuple[str, str]) -> DataFrame:
+        stage, name = task
+        extra = (forest or {}) if name == "rf" else {}
+        scored = fit_model(name, trains[stage], prep.features, **extra).transform(prep.test)
+        return scored.select(F.lit(stage).alias("stage"), F.lit(ML.MODEL_NAMES[name]).alias("model"),
+                             "module_id", "label", "score", "prediction")
+
+    tasks = [(stage, name) for stage in trains for name in models]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        parts = list(pool.map(one, tasks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -266,24 +271,30 @@ def smote_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cross-validation
 
 def cross_validated_scores(table: DataFrame, models: list[str], k: int = CV_FOLDS,
-                           seed: int = SEED, purpose: str = "fold") -> DataFrame:
+                           seed: int = SEED, purpose: str = "fold",
+                           parallelism: int = 4) -> DataFrame:
     """Out-of-fold scores: for each fold, preprocessing and model are fitted on the other
     folds only, then the fold is scored.  Rows (model, fold, module_id, label, score,
-    prediction)."""
+    prediction).  Folds are fitted a few at a time; each fit is its own Spark job."""
     folded = fold_rows(table, k=k, seed=seed, purpose=purpose).checkpoint(eager=True)
-    parts = []
-    for fold in range(k):
+
+    def one_fold(fold: int) -> list[DataFrame]:
         train_raw = folded.filter(F.col("fold") != fold)
         valid_raw = folded.filter(F.col("fold") == fold)
         std = fit_standardizer(train_raw, FEATURES)
         keep = ["module_id", "label"]
         train = std.transform(train_raw, keep=keep).checkpoint(eager=True)
         valid = std.transform(valid_raw, keep=keep)
+        out = []
         for name in models:
             scored = fit_model(name, train, std.kept).transform(valid)
-            parts.append(scored.select(F.lit(ML.MODEL_NAMES[name]).alias("model"),
-                                       F.lit(fold).alias("fold"), "module_id", "label",
-                                       "score", "prediction"))
+            out.append(scored.select(F.lit(ML.MODEL_NAMES[name]).alias("model"),
+                                     F.lit(fold).alias("fold"), "module_id", "label",
+                                     "score", "prediction"))
+        return out
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = [p for fold_parts in pool.map(one_fold, range(k)) for p in fold_parts]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -336,23 +347,34 @@ def forest_candidates(grid: dict = FOREST_GRID) -> list[dict]:
     return out
 
 
-def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID,
-                      k: int = TUNING_FOLDS) -> tuple[DataFrame, dict]:
+def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID, k: int = TUNING_FOLDS,
+                      parallelism: int = 4) -> tuple[DataFrame, dict]:
     """Mean and population std of fold F1 per forest candidate on the tuning folds of the
-    training rows; returns the ranked table and the best candidate."""
+    training rows; returns the ranked table (ties to the earlier candidate) and the best.
+
+    Each (candidate, fold) fit is an independent MLlib job; a few run at once so their
+    small stages overlap, as ``CrossValidator(parallelism=...)`` does.
+    """
     spark = prep.scaled.sparkSession
     folded = tuning_fold_rows(prep).checkpoint(eager=True)
-    rows = []
     cands = forest_candidates(grid)
+
+    def fold_f1(task: tuple[int, int]) -> tuple[int, int, float]:
+        ci, fold = task
+        cand = cands[ci]
+        model = ML.fit_random_forest(folded.filter(F.col("fold") != fold), prep.features,
+                                     n_trees=cand["n_estimators"], max_depth=cand["max_depth"],
+                                     min_samples_split=cand["min_samples_split"])
+        scored = model.transform(folded.filter(F.col("fold") == fold)).withColumn("_g", F.lit(0))
+        f1 = M.with_binary_metrics(M.confusion_counts(scored, ["_g"])).first()["f1"]
+        return ci, fold, float(f1)
+
+    tasks = [(ci, fold) for ci in range(len(cands)) for fold in range(k)]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        results = list(pool.map(fold_f1, tasks))
+    rows = []
     for ci, cand in enumerate(cands):
-        f1s = []
-        for fold in range(k):
-            model = ML.fit_random_forest(folded.filter(F.col("fold") != fold), prep.features,
-                                         n_trees=cand["n_estimators"], max_depth=cand["max_depth"],
-                                         min_samples_split=cand["min_samples_split"])
-            scored = model.transform(folded.filter(F.col("fold") == fold))
-            c = M.with_binary_metrics(M.confusion_counts(scored.withColumn("_g", F.lit(0)), ["_g"]))
-            f1s.append(float(c.first()["f1"]))
+        f1s = [f for c, _, f in results if c == ci]
         mean = sum(f1s) / len(f1s)
         std = (sum((x - mean) ** 2 for x in f1s) / len(f1s)) ** 0.5
         rows.append((cand["n_estimators"], cand["max_depth"], cand["min_samples_split"],
@@ -361,8 +383,7 @@ def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID,
     ranked = [(r[0], r[1], r[2], r[3], r[4], i + 1) for i, r in enumerate(order)]
     table = spark.createDataFrame(ranked, "n_estimators int, max_depth int, "
                                           "min_samples_split int, mean_f1 double, std_f1 double, rank int")
-    best = cands[order[0][5]]
-    return table, best
+    return table, cands[order[0][5]]
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
