@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param.shared import HasInputCols
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,3 +74,33 @@ def fit_standardizer(train: DataFrame, features: list[str]) -> Standardizer:
         std = var ** 0.5
         scale[c] = std if std > 0 else 1.0
     return Standardizer(list(features), n_train, fill, scale)
+
+
+class MeanStandardizer(Estimator, HasInputCols):
+    """``pyspark.ml`` estimator form of :func:`fit_standardizer`.
+
+    Put it first in a ``Pipeline`` (then ``VectorAssembler`` and a classifier) so that
+    imputation and scaling are refitted on whatever rows the pipeline is fitted on, for
+    example each fold's training rows inside ``CrossValidator``.
+    """
+
+    def __init__(self, inputCols: list[str] | None = None):
+        super().__init__()
+        if inputCols is not None:
+            self._set(inputCols=inputCols)
+
+    def _fit(self, dataset: DataFrame) -> "MeanStandardizerModel":
+        return MeanStandardizerModel(fit_standardizer(dataset, self.getInputCols()))
+
+
+class MeanStandardizerModel(Model):
+    """Applies a fitted :class:`Standardizer`; other columns pass through unchanged."""
+
+    def __init__(self, standardizer: Standardizer | None = None):
+        super().__init__()
+        self.standardizer = standardizer
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        std = self.standardizer
+        others = [c for c in dataset.columns if c not in std.features]
+        return std.transform(dataset, keep=others).select(*dataset.columns)

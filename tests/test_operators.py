@@ -290,3 +290,21 @@ def test_logistic_regression_matches_newton(spark):
 def test_t_test_p_edges():
     assert t_test_p(1.0, 10) == 0.0 and t_test_p(None, 10) is None and t_test_p(0.5, 2) is None
     assert t_test_p(0.0, 10) == pytest.approx(1.0)
+
+
+def test_standardizer_as_pipeline_stage(edge):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    from tabclass.operators.preprocess import MeanStandardizer
+
+    feats = ["loc", "vg", "sparse"]
+    pipe = Pipeline(stages=[MeanStandardizer(inputCols=feats),
+                            VectorAssembler(inputCols=feats, outputCol="features")])
+    out = pipe.fit(edge).transform(edge)
+    direct = fit_standardizer(edge, feats).transform(edge, keep=["module_id"])
+    got = {r.module_id: list(r.features) for r in out.collect()}
+    want = {r.module_id: [r.loc, r.vg, r.sparse] for r in direct.collect()}
+    assert got.keys() == want.keys()
+    for k in got:
+        assert got[k] == pytest.approx(want[k])
