@@ -137,3 +137,10 @@ def write_eda_reports(table: DataFrame, out_dir: str) -> dict[str, str]:
 
 def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda_summary(labelled_table(spark, data_dir))
+
+
+def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per class and feature: count, mean, sample std, min, quartiles and max — the
+    class-conditional view behind the per-class histograms."""
+    return P.describe(labelled_table(spark, data_dir), FEATURES, ["label"]).select(
+        "label", "feature", "n", "mean", "std", "min", "q1", "median", "q3", "max")
