@@ -63,7 +63,9 @@ class Prepared:
 def prepare(table: DataFrame, seed: int = SEED) -> Prepared:
     split = split_rows(table, test_fraction=TEST_FRACTION, seed=seed).checkpoint(eager=True)
     std = fit_standardizer(split.filter(F.col("split") == "train"), FEATURES)
-    scaled = std.transform(split, keep=["module_id", "split", "label"]).checkpoint(eager=True)
+    # Scaling is a projection with literal parameters over the checkpointed split, so it
+    # is cheap to recompute in each branch and is not materialised.
+    scaled = std.transform(split, keep=["module_id", "split", "label"])
     return Prepared(split, std, scaled)
 
 
