@@ -9,6 +9,7 @@ from tabclass.sources import arff
 from tabclass.sources.csv import read_csv, write_csv
 from tabclass.sources.modules import merge_snapshot, read_snapshot, upsert_snapshot
 
+# A small export made up for the test, with a bad line (two tokens) and blank lines.
 EXPORT = [
     "% comment", "@relation modules", "@attribute loc numeric", "@ATTRIBUTE 'v_g' numeric",
     "@attribute\tuniq_op numeric\r", "@attribute 'module name' string",

@@ -168,7 +168,7 @@ def test_classification_report_rows(tied):
 
 
 def test_published_confusion_matrices_reproduce_metrics(spark):
-    # Confusion counts implied by the published hold-out figures of the original study.
+    # Ten hold-out confusion matrices (2,177 test rows each) with their F1 rounded to 4 places.
     cm = [("baseline", "Decision Tree", 1470, 286, 274, 147, 0.3443),
           ("baseline", "K-Nearest Neighbors", 1606, 150, 307, 114, 0.3328),
           ("baseline", "Random Forest", 1660, 96, 323, 98, 0.3187),
