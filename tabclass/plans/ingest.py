@@ -51,9 +51,12 @@ def convert_exports(lines: DataFrame, out_dir: str, quarantine_dir: str) -> Data
     todo = lines.filter(~F.col("file_name").isin(*done)) if done else lines
     rows = arff.convert(todo)
     recs = arff.records(todo)
-    (rows.write.mode("append").partitionBy("file_name").option("header", True)
-     .option("encoding", "UTF-8").csv(out_dir))
-    arff.bad_lines(recs).write.mode("append").partitionBy("file_name").parquet(quarantine_dir)
+    # Quarantine first, rows last; both replace only the exports this run carries, so an
+    # export without rows (no attributes) is quarantined again, not twice.
+    (arff.bad_lines(recs).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_name").parquet(quarantine_dir))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("file_name").option("header", True).option("encoding", "UTF-8").csv(out_dir))
     n_cols = len(rows.columns) - 1
     return (rows.groupBy("file_name").agg(F.count(F.lit(1)).alias("rows_written"))
             .withColumn("columns_written", F.lit(n_cols)))

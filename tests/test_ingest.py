@@ -72,3 +72,18 @@ def test_snapshot_upsert_is_idempotent(spark):
     upsert_snapshot(spark, cast(new), path, version=1)  # a replay is a no-op
     snap = {r.module_id: r.loc for r in read_snapshot(spark, path).collect()}
     assert snap == {1: 1.0, 2: 2.0}
+
+
+def test_convert_exports_writes_each_file_once(spark, lines, tmp_path):
+    from tabclass.plans.ingest import convert_exports
+
+    out, bad = str(tmp_path / "csv"), str(tmp_path / "bad")
+    report = {r.file_name: r for r in convert_exports(lines, out, bad).collect()}
+    assert report["one.arff"].rows_written == 2 and report["one.arff"].columns_written == 24
+    assert "empty.arff" not in report  # no attributes: nothing written, the others still are
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() == 2 and back.columns[-2:] == ["defects", "file_name"]
+    assert spark.read.parquet(bad).count() == 2
+    again = convert_exports(lines, out, bad).collect()
+    assert again == [] and spark.read.option("header", True).csv(out).count() == 2
+    assert spark.read.parquet(bad).count() == 2
