@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,7 +50,3 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/tabclass-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
