@@ -8,9 +8,13 @@ fold's validation rows reach its own fit.
 
 from __future__ import annotations
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -354,29 +358,55 @@ def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID, k: int = TUNING_
     """Mean and population std of fold F1 per forest candidate on the tuning folds of the
     training rows; returns the ranked table (ties to the earlier candidate) and the best.
 
-    Each (candidate, fold) fit is an independent MLlib job; a few run at once so their
-    small stages overlap, as ``CrossValidator(parallelism=...)`` does.
+    Trees of a random forest are independent draws, so a forest of n trees is the union
+    of n / g forests of g trees (g the greatest common divisor of the tree counts) and
+    its probability is their mean.  For each (depth, split size, fold) the job fits the
+    blocks once with consecutive seeds and scores every tree count from them.  The fits
+    are independent MLlib jobs; a few run at once, as ``CrossValidator(parallelism=...)``
+    does.
     """
     spark = prep.scaled.sparkSession
     folded = tuning_fold_rows(prep).checkpoint(eager=True)
     cands = forest_candidates(grid)
+    counts = sorted({c["n_estimators"] for c in cands})
+    block = reduce(math.gcd, counts)
+    shapes = sorted({(c["max_depth"], c["min_samples_split"]) for c in cands},
+                    key=lambda t: (-1 if t[0] is None else t[0], t[1]))
+
+    def fold_scores(task: tuple[tuple, int]) -> list[tuple[tuple, int, int, float]]:
+        (depth, split), fold = task
+        train = folded.filter(F.col("fold") != fold)
+        scored = folded.filter(F.col("fold") == fold).select("module_id", "label", *prep.features)
+        scored = VectorAssembler(inputCols=prep.features, outputCol="_features").transform(scored)
+        for b in range(max(counts) // block):
+            model = ML.fit_random_forest(train, prep.features, n_trees=block, max_depth=depth,
+                                         min_samples_split=split, seed=SEED + b).model
+            model = (model.setProbabilityCol(f"_p{b}").setRawPredictionCol(f"_r{b}")
+                     .setPredictionCol(f"_y{b}"))
+            scored = model.transform(scored).withColumn(f"_s{b}", vector_to_array(f"_p{b}")[1])
+        y = F.col("label")
+        aggs = []
+        for n in counts:
+            parts = [F.col(f"_s{b}") for b in range(n // block)]
+            pred = (reduce(lambda a, c: a + c, parts) / len(parts)) > 0.5
+            aggs += [F.count_if((y == 1) & pred).alias(f"tp{n}"),
+                     F.count_if((y == 0) & pred).alias(f"fp{n}"),
+                     F.count_if((y == 1) & ~pred).alias(f"fn{n}")]
+        row = scored.agg(*aggs).first()
+        out = []
+        for n in counts:
+            tp, fp, fn = row[f"tp{n}"], row[f"fp{n}"], row[f"fn{n}"]
+            f1 = 0.0 if 2 * tp + fp + fn == 0 else 2.0 * tp / (2 * tp + fp + fn)
+            out.append(((depth, split), fold, n, f1))
+        return out
 
-    def fold_f1(task: tuple[int, int]) -> tuple[int, int, float]:
-        ci, fold = task
-        cand = cands[ci]
-        model = ML.fit_random_forest(folded.filter(F.col("fold") != fold), prep.features,
-                                     n_trees=cand["n_estimators"], max_depth=cand["max_depth"],
-                                     min_samples_split=cand["min_samples_split"])
-        scored = model.transform(folded.filter(F.col("fold") == fold)).withColumn("_g", F.lit(0))
-        f1 = M.with_binary_metrics(M.confusion_counts(scored, ["_g"])).first()["f1"]
-        return ci, fold, float(f1)
-
-    tasks = [(ci, fold) for ci in range(len(cands)) for fold in range(k)]
+    tasks = [(shape, fold) for shape in shapes for fold in range(k)]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(fold_f1, tasks))
+        results = [r for part in pool.map(fold_scores, tasks) for r in part]
     rows = []
     for ci, cand in enumerate(cands):
-        f1s = [f for c, _, f in results if c == ci]
+        shape = (cand["max_depth"], cand["min_samples_split"])
+        f1s = [f for s_, _, n, f in results if s_ == shape and n == cand["n_estimators"]]
         mean = sum(f1s) / len(f1s)
         std = (sum((x - mean) ** 2 for x in f1s) / len(f1s)) ** 0.5
         rows.append((cand["n_estimators"], cand["max_depth"], cand["min_samples_split"],
