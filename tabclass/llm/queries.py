@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import exact_dedup, near_dedup, quality, secret_scan, tokens
+from tabclass.llm import (exact_dedup, license_scan, metric_tree, near_dedup, packing, piece_counts, quality,
+                          secret_scan, tokens, warc_records)
 from tabclass.sources.tables import read_table
 
 
@@ -57,3 +58,46 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
                          quality.score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every token of the corpus lies in training sequences of 4,096 tokens."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), path, end_id=2)
+    return pieces.select(F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def licence_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where it names them."""
+    found = license_scan.scan(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    joined = lambda labels: F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+    named, quoted = (F.transform(c, lambda s: s["label"]) for c in ("named", "quoted"))
+    starts = F.transform("named", lambda s: s["start"])
+    return found.select(
+        "doc_id", "n_words", F.size("named").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.concat(named, quoted)).alias("labels"),
+        F.greatest(F.when(F.size("named") > 0, 0.5).otherwise(0.0),
+                   F.coalesce(F.array_max(F.transform("quoted", lambda s: s["score"])), F.lit(0.0))).alias("score"))
+
+
+def derived_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata and plain-text records of every crawled page, each referring to its source."""
+    return warc_records.derive(read_table(spark, data_dir, "pages"), F.current_timestamp(), "page_id", "url", "html")
+
+
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product for every fiftieth vector, in whole numbers."""
+    rows = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    finite = rows.filter(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    whole = finite.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    found = metric_tree.top_products(whole, whole.filter("vec_id % 50 = 0"), 5, "vec_id")
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and word pieces of every document, by greedy longest match."""
+    pieces = piece_counts.byte_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    return piece_counts.count_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")

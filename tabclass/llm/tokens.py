@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\s*\S+|\s+")
 #: Words in the shared table, and further words that a worker remembers.
-TABLE_WORDS, KEPT_WORDS = 200_000, 300_000
+TABLE_WORDS, KEPT_WORDS = 200_000, 800_000
 
 
 def split_words(text: str) -> list[str]:
@@ -40,6 +40,11 @@ def share_tokenizer(spark: SparkSession, path: str, words: dict[str, bytes] | No
     return spark.sparkContext.broadcast({"file": Path(path).read_text(encoding="utf-8"), "words": words or {}})
 
 
+def vocabulary_size(path: str) -> int:
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(path).get_vocab_size()
+
+
 def encode_words(shared: Broadcast, words: list[str]) -> list[bytes]:
     """Ids of each word as little-endian 32-bit integers.
 
