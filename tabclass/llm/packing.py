@@ -22,7 +22,7 @@ SHARD_TOKENS, QUERY_TERMS, FETCH = 4_000_000, 24, 48
 #: The usual BM25 settings: saturation of repeated terms, and weight of a document's length.
 K1, B = 1.2, 0.75
 
-PIECE = "row long, start long, length long, doc_tokens long, sequence long, offset long, ids binary"
+PIECE = "doc string, start long, length long, doc_tokens long, sequence long, offset long, ids binary"
 
 
 class Index:
@@ -109,18 +109,20 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
     def pack_shard(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row")
         ids = [np.frombuffer(x, dtype=kind).astype("<u4") for x in group["ids"]]
-        rows = group["row"].to_numpy()
+        names = group["doc"].tolist()
         base = int(group["shard"].iloc[0]) << 32
         index = Index(ids, known.value, tokens / count)
-        return pd.DataFrame([(rows[d], at, size, len(ids[d]), base + sequence, offset, ids[d][at: at + size].tobytes())
+        return pd.DataFrame([(names[d], at, size, len(ids[d]), base + sequence, offset, ids[d][at: at + size].tobytes())
                              for d, at, size, sequence, offset in fill(ids, index, length)],
-                            columns=["row", "start", "length", "doc_tokens", "sequence", "offset", "ids"])
+                            columns=["doc", "start", "length", "doc_tokens", "sequence", "offset", "ids"])
 
     shards = tokens // SHARD_TOKENS + 1
-    pieces = (coded.select("row", "ids", F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
+    pieces = (coded.select("row", F.col("doc").cast("string").alias("doc"), "ids",
+                           F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
               .groupBy("shard").applyInPandas(pack_shard, PIECE))
-    return pieces.join(coded.select("row", "doc"), "row").select(
-        "doc", "start", "length", "doc_tokens", F.col("sequence").alias("sequence_id"), "offset", "ids")
+    return pieces.select(
+        F.col("doc").cast(docs.schema[id_col].dataType).alias("doc"), "start", "length", "doc_tokens",
+        F.col("sequence").alias("sequence_id"), "offset", "ids")
 
 
 def document_frequencies(coded: DataFrame, kind: str) -> np.ndarray:

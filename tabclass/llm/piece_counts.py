@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabclass.llm.tokens import KEPT_WORDS
+from tabclass.llm.tokens import KEPT_WORDS, byte_values
 
 #: Letters, single digits, or other characters in a row.
 WORD = re.compile(r"[^\W\d_]+|\d|(?:[^\w\s]|_)+")
@@ -82,10 +82,9 @@ def byte_pieces(path: str, end: str = "</w>") -> list[str]:
 
     The mark ``end`` that closes a word in such files is left out.
     """
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    other = {256 + i: b for i, b in enumerate(b for b in range(256) if b not in printable)}
+    value = byte_values()
     vocabulary = json.loads(Path(path).read_text(encoding="utf-8"))["model"]["vocab"]
-    return sorted({"".join(chr(other.get(ord(c), ord(c))) for c in p.removesuffix(end)) for p in vocabulary})
+    return sorted({"".join(chr(value.get(c, ord(c))) for c in p.removesuffix(end)) for p in vocabulary})
 
 
 def count_pieces(docs: DataFrame, pieces: list[str], text_col: str = "text", inner: str | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ once for each batch of words kept.
 
 from __future__ import annotations
 
-import os
+import json
 import re
+import unicodedata
 from pathlib import Path
 
 import numpy as np
@@ -21,18 +22,82 @@ from pyspark.sql import functions as F
 
 WORD = re.compile(r"\s*\S+|\s+")
 #: Words in the shared table, and further words that a worker remembers.
-TABLE_WORDS, KEPT_WORDS = 200_000, 800_000
+TABLE_WORDS, KEPT_WORDS = 200_000, 300_000
 
+#: How the two supported kinds of vocabulary cut a text before pairs are merged.
+BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+WORD_END = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n"
 
-def split_words(text: str) -> list[str]:
-    """Pieces of a text, each ending where white space begins.
 
-    Python counts four control characters as white space that tokenizers do not; a text
-    with one of them stays whole.
+def byte_values() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for.
+
+    Printable bytes stand for themselves; the others, in order, for the characters from 256.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class WordCoder:
+    """Encodes many words at once with the vocabulary of a tokenizer file.
+
+    ``byte_level`` files keep white space and case; the others lower the case, drop white
+    space and close each word with a mark.  There the mark becomes a zero byte, which
+    makes both kinds plain byte-pair encodings.  Words with a zero byte or with what may be
+    a special token are left to the tokenizer itself.
     """
-    if any(c in text for c in "\x1c\x1d\x1e\x1f"):
-        return [text]
-    return WORD.findall(text)
+
+    def __init__(self, file: str):
+        import regex
+        import tiktoken
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_str(file)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        spec, value = json.loads(file), byte_values()
+        end = spec["model"]["end_of_word_suffix"] or ""
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.byte_level, self.cut = not end, regex.compile(WORD_END)
+        ranks = {}
+        for piece, i in spec["model"]["vocab"].items():
+            if piece not in special:
+                closed = bool(end) and piece.endswith(end)
+                ranks[bytes(value[c] for c in (piece.removesuffix(end) if closed else piece)) + b"\0" * closed] = i
+        self.mark = next(iter(special))
+        self.pairs = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00" if end else BYTE_LEVEL, mergeable_ranks=ranks,
+                                       special_tokens={self.mark: special[self.mark]})
+        self.between = ranks[b"\n\0"] if end else special[self.mark]
+
+    def split(self, text: str) -> list[str]:
+        """Pieces of a text, each ending where white space begins.
+
+        Python counts four control characters as white space that tokenizers do not; a
+        text with one of them stays whole.
+        """
+        if any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            return [text]
+        return WORD.findall(text) if self.byte_level else text.split()
+
+    def encode(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of each word as little-endian 32-bit integers."""
+        odd = [w for w in words if "\0" in w or "<|" in w or not w.strip() or not self.byte_level and len(w.split()) > 1]
+        out = {w: np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, dtype="<u4").tobytes() for w in odd}
+        words = [w for w in words if w not in out]
+        if not words:
+            return out
+        if self.byte_level:
+            ids = self.pairs.encode(self.mark.join(words), allowed_special={self.mark})
+        else:
+            plain = unicodedata.normalize("NFC", "\n".join(words)).replace("\u03a3", "\u03c3").lower()
+            ids = self.pairs.encode_ordinary("\0".join(self.cut.findall(plain)) + "\0")
+        ids = np.array(ids, dtype="<u4")
+        ends = np.append(np.flatnonzero(ids == self.between), len(ids)) * 4
+        raw, at = ids.tobytes(), 0
+        for word, stop in zip(words, ends.tolist(), strict=True):
+            out[word] = raw[at:stop]
+            at = stop + 4
+        return out
 
 
 def share_tokenizer(spark: SparkSession, path: str, words: dict[str, bytes] | None = None) -> Broadcast:
@@ -46,33 +111,28 @@ def vocabulary_size(path: str) -> int:
 
 
 def encode_words(shared: Broadcast, words: list[str]) -> list[bytes]:
-    """Ids of each word as little-endian 32-bit integers.
-
-    What a worker builds or learns stays in its copy of the shared value.
-    """
+    """Ids of each word; what a worker builds or learns stays in its copy of the shared value."""
     state = shared.value
-    if "tokenizer" not in state:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_str(state["file"])
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        state |= {"tokenizer": tokenizer, "seen": {}}
-    table, seen = state["words"], state["seen"]
-    new = list({w for w in words if w not in table and w not in seen})
-    if len(seen) + len(new) > KEPT_WORDS:
-        seen.clear()
-        new = list({w for w in words if w not in table})
-    for at in range(0, len(new), 10_000):
-        part = new[at: at + 10_000]
-        for word, code in zip(part, state["tokenizer"].encode_batch_fast(part, add_special_tokens=False)):
-            seen[word] = np.array(code.ids, dtype="<u4").tobytes()
-    return [table[w] if w in table else seen[w] for w in words]
+    if "coder" not in state:
+        state |= {"coder": WordCoder(state["file"]), "known": dict(state["words"])}
+    known = state["known"]
+    new = set(words).difference(known)
+    if new:
+        if len(known) + len(new) > len(state["words"]) + KEPT_WORDS:
+            known = state["known"] = dict(state["words"])
+            new = set(words).difference(known)
+        known.update(state["coder"].encode(list(new)))
+    return list(map(known.__getitem__, words))
+
+
+def split_words(shared: Broadcast, text: str) -> list[str]:
+    encode_words(shared, [])
+    return shared.value["coder"].split(text)
 
 
 def encode_text(shared: Broadcast, text: str | None) -> np.ndarray:
     """Ids of one text; none for a null or empty one."""
-    return np.frombuffer(b"".join(encode_words(shared, split_words(text or ""))), dtype="<u4")
+    return np.frombuffer(b"".join(encode_words(shared, split_words(shared, text or ""))), dtype="<u4")
 
 
 def word_table(docs: DataFrame, text_col: str, path: str, size: int = TABLE_WORDS) -> dict[str, bytes]:
@@ -108,10 +168,7 @@ def piece_table(path: str) -> list[bytes]:
     """The bytes that each id of a byte-level vocabulary stands for."""
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(path)
-    # Printable bytes stand for themselves; the others, in order, for the characters from 256.
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in plain]
-    value = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    value = byte_values()
     pieces = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
     return [bytes(value[c] for c in p) if all(c in value for c in p) else p.encode() for p in pieces]
 
