@@ -96,7 +96,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series([np.append(encode_text(shared, t), np.uint32(end_id)).astype(kind).tobytes() for t in texts])
+        return pd.Series([
+            np.append(np.frombuffer(encode_text(shared, t), "<u4"), np.uint32(end_id)).astype(kind).tobytes()
+            for t in texts])
 
     coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids"))
                    .withColumn("row", F.monotonically_increasing_id()), "tokens")

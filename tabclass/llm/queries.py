@@ -41,8 +41,8 @@ def encoded_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     coded = tokens.encode(read_table(spark, data_dir, "documents").select("doc_id", "text"), path)
     return coded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        "doc_id", F.expr("cast(octet_length(ids) div 4 as bigint)").alias("n_tokens"),
+        tokens.ids_digest(F.col("ids")).alias("ids_sha256"),
         F.sha2(tokens.decode(F.col("ids"), spark, path), 256).alias("decoded_sha256"))
 
 

@@ -9,6 +9,7 @@ once for each batch of words kept.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
 import unicodedata
@@ -130,9 +131,9 @@ def split_words(shared: Broadcast, text: str) -> list[str]:
     return shared.value["coder"].split(text)
 
 
-def encode_text(shared: Broadcast, text: str | None) -> np.ndarray:
+def encode_text(shared: Broadcast, text: str | None) -> bytes:
     """Ids of one text; none for a null or empty one."""
-    return np.frombuffer(b"".join(encode_words(shared, split_words(shared, text or ""))), dtype="<u4")
+    return b"".join(encode_words(shared, split_words(shared, text or "")))
 
 
 def word_table(docs: DataFrame, text_col: str, path: str, size: int = TABLE_WORDS) -> dict[str, bytes]:
@@ -149,21 +150,33 @@ def word_table(docs: DataFrame, text_col: str, path: str, size: int = TABLE_WORD
 
 
 def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
-    """The documents with the token ids of their whole texts, array<int>, as ``ids_col``.
+    """The documents with the token ids of their whole texts as ``ids_col``.
 
-    Equal to encoding each text with the tokenizer file at ``path``, without truncation or
-    added special tokens; special tokens spelt out in a text are recognised.  Null and
-    empty texts have no ids.
+    Ids are little-endian 32-bit integers in a binary column, equal to those of the tokenizer file at
+    ``path`` without truncation or added special tokens; special tokens spelt out in a text
+    are recognised.  Null and empty texts have no ids.
     """
     shared = share_tokenizer(docs.sparkSession, path, word_table(docs, text_col, path))
 
-    @F.pandas_udf("array<int>")
+    @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode_text(shared, t).astype(np.int32) for t in texts])
+        return pd.Series([encode_text(shared, t) for t in texts])
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
 
+def read_ids(ids: bytes | None) -> list[int]:
+    return np.frombuffer(ids or b"", dtype="<u4").tolist()
+
+
+def ids_digest(ids: Column) -> Column:
+    """SHA-256 (hex) of the ids as decimal numbers, joined by commas."""
+    @F.pandas_udf("string")
+    def digest(rows: pd.Series) -> pd.Series:
+        return pd.Series([hashlib.sha256(",".join(map(str, read_ids(r))).encode()).hexdigest() for r in rows])
+    return digest(ids)
+
+
 def piece_table(path: str) -> list[bytes]:
     """The bytes that each id of a byte-level vocabulary stands for."""
     from tokenizers import Tokenizer
@@ -184,6 +197,6 @@ def decode(ids: Column, spark: SparkSession, path: str) -> Column:
     @F.pandas_udf("string")
     def text(rows: pd.Series) -> pd.Series:
         piece = pieces.value.__getitem__
-        return pd.Series([b"".join(map(piece, [] if r is None else r.tolist())).decode("utf-8", "replace") for r in rows])
+        return pd.Series([b"".join(map(piece, read_ids(r))).decode("utf-8", "replace") for r in rows])
 
     return text(ids)
