@@ -75,7 +75,7 @@ def bucketed_quantiles(long: DataFrame, group_cols: list[str], value: str = "val
     qs = [i / buckets for i in range(1, buckets)]
     # Bounds split the distinct values, which are what the exact step orders.
     bounds = distinct.groupBy(*g).agg(F.percentile_approx("_v", qs, 1000).alias("_bounds"))
-    tagged = (distinct.join(bounds, g)
+    tagged = (distinct.join(F.broadcast(bounds), g)
               .withColumn("_b", F.size(F.filter("_bounds", lambda b: b < F.col("_v"))))
               .drop("_bounds"))
     per_b = tagged.groupBy(*g, "_b").agg(F.sum("_c").alias("_bc"))
@@ -192,7 +192,7 @@ def class_histograms(df: DataFrame, features: list[str], bins: int = 30,
     x = F.col("value")
     b0 = F.least(F.floor((x - F.col("_lo")) * (F.lit(float(bins)) / (F.col("_hi") - F.col("_lo")))),
                  F.lit(bins - 1))
-    binned = long.join(ranges, ["feature", label]).withColumn("_b0", b0)
+    binned = long.join(F.broadcast(ranges), ["feature", label]).withColumn("_b0", b0)
     b1 = F.when(x < edge(F.col("_b0")), F.col("_b0") - 1).otherwise(F.col("_b0"))
     binned = binned.withColumn("_b1", b1)
     b2 = F.when((x >= edge(F.col("_b1") + 1)) & (F.col("_b1") != bins - 1),
@@ -281,13 +281,16 @@ def label_correlation(df: DataFrame, features: list[str], group_cols: list[str]
     """
     g = list(group_cols or [])
     long = melt(df, features, [id_col, *g, label])
-    means = long.groupBy(*g, "feature").agg(F.avg("value").alias("_mean"))
+    means = long.groupBy(*g, "feature").agg(
+        F.avg("value").alias("_mean"), (F.min("value") < F.max("value")).alias("_varies"))
     filled = F.coalesce(F.col("value"), F.col("_mean"))
-    stats = (long.join(means, [*g, "feature"])
+    # One row for each feature and group: small, and no shuffle of rows by a few keys.
+    stats = (long.join(F.broadcast(means), [*g, "feature"])
              .groupBy(*g, "feature")
              .agg(F.count(F.lit(1)).alias("n"),
-                  pearson(F.col(label).cast("double"), filled).alias("_r")))
-    r = F.when(F.col("n") >= 3, F.col("_r"))
+                  pearson(F.col(label).cast("double"), filled).alias("_r"),
+                  F.first("_varies").alias("_varies")))
+    r = F.when((F.col("n") >= 3) & F.col("_varies"), F.col("_r"))
     # |r| is rounded before ranking so features tied up to float noise order by name.
     w = Window.partitionBy(*g).orderBy(F.desc_nulls_last(F.round(F.abs("r"), 12)),
                                        F.asc("feature"))

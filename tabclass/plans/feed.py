@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabclass.session import checkpoint_root
+from tabclass.session import checkpoint_root, scratch_path
 from tabclass.sources import modules as feed
 from tabclass.sources.tables import read_table
 
@@ -23,6 +23,25 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.labelled_modules(snapshot(spark, data_dir))
 
 
+def maintained_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the feed into a new snapshot table below the checkpoint folder, and read it."""
+    path = scratch_path(spark, "snapshot")
+    feed.upsert_snapshot(spark, _modules(spark, data_dir), path)
+    return feed.read_snapshot(spark, path)
+
+
+def published_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the validated modelling table and its quarantine; return the table as written."""
+    path = scratch_path(spark, "labelled")
+    feed.write_labelled(maintained_snapshot(spark, data_dir), f"{path}/table", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/table")
+
+
+def labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest raw label of every module, from a scan of the three columns that decide it."""
+    return feed.module_snapshot(_modules(spark, data_dir).select("module_id", "measured_at", "defects"))
+
+
 def labelled_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelling table, checkpointed to the cluster's checkpoint folder.
 
@@ -38,7 +57,7 @@ def quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.label_encoding(snapshot(spark, data_dir))
+    return feed.label_encoding(labels(spark, data_dir))
 
 
 def metric_text_audit(spark: SparkSession, data_dir: str) -> DataFrame:

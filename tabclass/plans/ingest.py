@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,13 @@ def arff_to_csv_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return arff.convert(_lines(spark, data_dir))
 
 
+def exports_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every export to header CSV, quarantine bad lines, and return the typed rows."""
+    path = scratch_path(spark, "exports")
+    convert_exports(_lines(spark, data_dir), f"{path}/csv", f"{path}/quarantine")
+    return arff_to_csv_rows(spark, data_dir)
+
+
 def convert_exports(lines: DataFrame, out_dir: str, quarantine_dir: str) -> DataFrame:
     """Write one header CSV folder per export and quarantine its bad lines.
 
@@ -47,8 +56,8 @@ def convert_exports(lines: DataFrame, out_dir: str, quarantine_dir: str) -> Data
     rows and columns written per export in this run.
     """
     spark = lines.sparkSession
-    done = {n.split("=", 1)[1] for n in list_children(spark, out_dir) if n.startswith("file_name=")}
-    todo = lines.filter(~F.col("file_name").isin(*done)) if done else lines
+    done = [(unquote(n.split("=", 1)[1]),) for n in list_children(spark, out_dir) if n.startswith("file_name=")]
+    todo = lines.join(spark.createDataFrame(done, "file_name string"), "file_name", "left_anti")
     rows = arff.convert(todo)
     recs = arff.records(todo)
     # Quarantine first, rows last; both replace only the exports this run carries, so an

@@ -28,6 +28,7 @@ from tabclass.operators.sampling import stratified_split as split_rows
 from tabclass.operators.smote import resample_summary as summarise_resampling
 from tabclass.operators.smote import smote as oversample
 from tabclass.plans.feed import labelled_table
+from tabclass.session import scratch_path
 from tabclass.sources.modules import FEATURES
 
 SEED = 42
@@ -247,6 +248,13 @@ def write_predictions(preds: DataFrame, path: str) -> None:
     preds.write.mode("overwrite").partitionBy("stage", "model").parquet(path)
 
 
+def published_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the predictions table by stage and model, and return it as written."""
+    preds, path = predict(spark, data_dir), scratch_path(spark, "predictions")
+    write_predictions(preds, path)
+    return spark.read.schema(preds.schema).parquet(path).select(preds.columns)
+
+
 def leaderboard_from(preds: DataFrame) -> DataFrame:
     ev = M.evaluate(preds, ["stage", "model"])
     return (M.rank_models(ev, ["stage"])

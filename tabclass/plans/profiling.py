@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.functions.parsing import encode_label
 from tabclass.operators import profile as P
-from tabclass.plans.feed import labelled, labelled_table
+from tabclass.plans.feed import labelled, labelled_table, labels
+from tabclass.session import scratch_path
 from tabclass.sources.modules import FEATURES
 from tabclass.sources.tables import read_table
 
@@ -28,7 +30,8 @@ def describe_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.class_distribution(labelled(spark, data_dir))
+    raw = labels(spark, data_dir).select(encode_label("defects").alias("label"))
+    return P.class_distribution(raw.filter("label is not null"))
 
 
 def class_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +142,12 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda_summary(labelled_table(spark, data_dir))
 
 
+def published_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all report tables of the profiling job, and return the summary by feature."""
+    paths = write_eda_reports(labelled_table(spark, data_dir), scratch_path(spark, "eda"))
+    return spark.read.parquet(paths["feature_summary"])
+
+
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and feature: count, mean, sample std, min, quartiles and max — the
     class-conditional view behind the per-class histograms."""

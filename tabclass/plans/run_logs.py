@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.operators import metrics as M
+from tabclass.session import scratch_path
 from tabclass.sources.tables import read_table
 
 HOLDOUT_STAGES = ["baseline", "smote"]
@@ -271,6 +272,13 @@ def run_log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "modules"))
 
 
+def checked_run_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the score rows of unknown runs to a quarantine table, and return the checks by run."""
+    unknown = unknown_run_scores(read_table(spark, data_dir, "model_scores"), read_table(spark, data_dir, "model_runs"))
+    unknown.write.parquet(scratch_path(spark, "unknown-runs"))
+    return run_log_validation(spark, data_dir)
+
+
 # ---------------------------------------------------------------- experiments
 
 def overview(runs: DataFrame, scores: DataFrame, systems: DataFrame) -> DataFrame:

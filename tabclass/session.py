@@ -8,13 +8,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "tabclass", driver_memory: str = "16g") -> SparkSession:
+                  app_name: str = "tabclass", driver_memory: str = "16g",
+                  checkpoint_dir: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for.
 
     Adaptive execution re-plans joins and coalesces partitions at run time and splits
-    skewed join partitions; timestamps are read and written in UTC.
+    skewed join partitions; timestamps are read and written in UTC.  ``checkpoint_dir`` is
+    the shared folder for checkpoints and intermediate tables; a cluster's own setting
+    (``spark.checkpoint.dir``) comes first.
     """
-    return (
+    spark = (
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.driver.memory", driver_memory)
@@ -29,6 +32,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,12 +43,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir``; the jobs never fall back to a machine-local
     folder, so a session without the setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    own = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None) or own
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; the jobs need a shared folder")
-    spark.sparkContext.setCheckpointDir(path)
+    if not own:
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 

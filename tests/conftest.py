@@ -6,11 +6,9 @@ from tabclass.session import build_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    s = build_session("local[4]", shuffle_partitions=8, app_name="tabclass-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        import tempfile
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tabclass-ckpt-"))
+def spark(tmp_path_factory):
+    s = build_session("local[4]", shuffle_partitions=8, app_name="tabclass-tests",
+                      checkpoint_dir=str(tmp_path_factory.mktemp("checkpoints")))
     yield s
     s.stop()
 

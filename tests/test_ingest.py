@@ -87,3 +87,27 @@ def test_convert_exports_writes_each_file_once(spark, lines, tmp_path):
     again = convert_exports(lines, out, bad).collect()
     assert again == [] and spark.read.option("header", True).csv(out).count() == 2
     assert spark.read.parquet(bad).count() == 2
+
+
+def test_long_arff_tokens(spark):
+    from tabclass.sources.arff import split_tokens
+    plain, quoted = "x" * 100_000, "a,b" * 40_000
+    row = spark.createDataFrame([(f"{plain}, '{quoted}' ,1",)], "t string").select(split_tokens("t").alias("t")).first()
+    assert row.t == [plain, quoted, "1"]
+
+
+def test_exports_are_converted_once(spark, sf001, tmp_path):
+    from tabclass.plans.ingest import convert_exports
+    from tabclass.sources.tables import read_table
+    lines = read_table(spark, sf001, "arff_lines")
+    paths = str(tmp_path / "csv"), str(tmp_path / "quarantine")
+    convert_exports(lines, *paths)
+    first = spark.read.option("header", True).csv(paths[0]).count()
+    convert_exports(lines, *paths)
+    assert spark.read.option("header", True).csv(paths[0]).count() == first > 0
+
+
+def test_class_distribution_reads_three_columns(spark, sf001):
+    from tabclass.plans.profiling import class_distribution
+    plan = class_distribution(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "module_path" not in plan.split("Relation")[0]

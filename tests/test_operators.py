@@ -308,3 +308,20 @@ def test_standardizer_as_pipeline_stage(edge):
     assert got.keys() == want.keys()
     for k in got:
         assert got[k] == pytest.approx(want[k])
+
+
+def test_blocked_knn_join_over_many_partitions(spark):
+    import numpy as np
+    rng = np.random.default_rng(3)
+    q, c = rng.integers(0, 50, (300, 3)).astype(float), rng.integers(0, 50, (500, 3)).astype(float)
+    frame = lambda x: spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(x)], "module_id long, a double, b double, c double")
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        got = {(r.module_id, r.rank): r.neighbour_id for r in knn_join(
+            frame(q), frame(c), ["a", "b", "c"], broadcast_limit_bytes=0, block_rows=60).collect()}
+    finally:
+        spark.conf.unset(coalesce)
+    squares = ((q[:, None] - c[None]) ** 2).sum(axis=2)
+    assert got == {(i, k + 1): int(j) for i, row in enumerate(squares)
+                   for k, j in enumerate(np.lexsort((np.arange(len(c)), row))[:5])}
