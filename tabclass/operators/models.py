@@ -19,6 +19,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.operators.grown_forest import candidate_scores, read_forest
+
 MODEL_NAMES = {
     "rf": "Random Forest", "gnb": "Gaussian Naive Bayes", "lr": "Logistic Regression",
     "dt": "Decision Tree", "knn": "K-Nearest Neighbors",
@@ -27,6 +29,9 @@ MODEL_NAMES = {
 # Deepest tree MLlib grows; "no depth limit" maps to it.
 MAX_TREE_DEPTH = 30
 
+# Tree fits merge one set of node statistics per partition, so a partition should have many rows.
+TREE_PARTITION_ROWS, MOST_TREE_PARTITIONS = 20_000, 1000
+
 
 def scored(df: DataFrame, score: Column, key: str, label: str) -> DataFrame:
     return (df.select(F.col(key), F.col(label).cast("int").alias("label"), score.alias("score"))
@@ -93,8 +98,8 @@ def _vectors(df: DataFrame, features: list[str]) -> DataFrame:
 
 
 def _stable(train: DataFrame, key: str) -> DataFrame:
-    """Fixed partitioning and order, so seeded tree sampling repeats across runs."""
-    n = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Partitioning and order set by the rows alone, so seeded tree sampling repeats in any session."""
+    n = min(train.count() // TREE_PARTITION_ROWS + 1, MOST_TREE_PARTITIONS)
     return train.repartition(n, key).sortWithinPartitions(key)
 
 
@@ -140,6 +145,19 @@ def fit_decision_tree(train: DataFrame, features: list[str], label: str = "label
     return MLlibModel(dt.fit(_vectors(_stable(train, key), features)), list(features))
 
 
+@dataclass
+class CutForest(MLlibModel):
+    """A forest whose trees end at nodes with fewer than ``min_samples_split`` rows."""
+
+    min_samples_split: int
+
+    def transform(self, df: DataFrame, key: str = "module_id", label: str = "label") -> DataFrame:
+        cut = {"n_estimators": self.model.getNumTrees, "max_depth": None, "min_samples_split": self.min_samples_split}
+        spark = df.sparkSession
+        scores = candidate_scores(read_forest(self.model, spark), self.features, [cut], spark)
+        return scored(df, scores[0], key, label)
+
+
 def fit_random_forest(train: DataFrame, features: list[str], label: str = "label",
                       key: str = "module_id", n_trees: int = 100,
                       max_depth: int | None = None, min_samples_split: int = 2,
@@ -147,18 +165,19 @@ def fit_random_forest(train: DataFrame, features: list[str], label: str = "label
     """Bootstrapped Gini trees, floor(sqrt(d)) candidate features per split, probability =
     mean over trees of the leaf's class share.
 
-    A node must hold ``min_samples_split`` rows to split; MLlib expresses that through
-    the smallest child, ceil(min_samples_split / 2).
+    MLlib has no smallest node that may be split, so with ``min_samples_split`` above 2 the
+    trees are grown without it and cut when they score.
     """
     d = len(features)
     rf = RandomForestClassifier(
         featuresCol="_features", labelCol=label, impurity="gini", numTrees=n_trees,
         maxDepth=MAX_TREE_DEPTH if max_depth is None else min(max_depth, MAX_TREE_DEPTH),
-        minInstancesPerNode=max(1, math.ceil(min_samples_split / 2)),
         featureSubsetStrategy=str(max(1, math.floor(math.sqrt(d)))), bootstrap=True,
         subsamplingRate=1.0, maxBins=max_bins, seed=seed, cacheNodeIds=True,
         maxMemoryInMB=128)
-    return MLlibModel(rf.fit(_vectors(_stable(train, key), features)), list(features))
+    model = rf.fit(_vectors(_stable(train, key), features))
+    return MLlibModel(model, list(features)) if min_samples_split <= 2 else CutForest(
+        model, list(features), min_samples_split)
 
 
 def feature_importance(model: MLlibModel, spark: SparkSession, top: int = 15) -> DataFrame:

@@ -13,13 +13,12 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators import metrics as M
 from tabclass.operators import models as ML
+from tabclass.operators.grown_forest import candidate_scores, read_forest
 from tabclass.operators.neighbors import knn_join as exact_knn
 from tabclass.operators.preprocess import Standardizer, fit_standardizer
 from tabclass.operators.sampling import split_summary as summarise_split
@@ -228,7 +227,7 @@ def predictions(prep: Prepared, models: list[str] = MODEL_KEYS,
         extra = (forest or {}) if name == "rf" else {}
         scored = fit_model(name, trains[stage], prep.features, **extra).transform(prep.test)
         return scored.select(F.lit(stage).alias("stage"), F.lit(ML.MODEL_NAMES[name]).alias("model"),
-                             "module_id", "label", "score", "prediction")
+                             "module_id", "label", "score", "prediction").checkpoint(eager=True)
 
     tasks = [(stage, name) for stage in trains for name in models]
     with ThreadPoolExecutor(max_workers=4) as pool:
@@ -286,10 +285,11 @@ def smote_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_scores(table: DataFrame, models: list[str], k: int = CV_FOLDS,
                            seed: int = SEED, purpose: str = "fold",
-                           parallelism: int = 4) -> DataFrame:
+                           parallelism: int = CV_FOLDS) -> DataFrame:
     """Out-of-fold scores: for each fold, preprocessing and model are fitted on the other
     folds only, then the fold is scored.  Rows (model, fold, module_id, label, score,
-    prediction).  Folds are fitted a few at a time; each fit is its own Spark job."""
+    prediction).  Folds are fitted a few at a time; each is scored at once, so that no
+    plan holds many models."""
     folded = fold_rows(table, k=k, seed=seed, purpose=purpose).checkpoint(eager=True)
 
     def one_fold(fold: int) -> list[DataFrame]:
@@ -304,7 +304,7 @@ def cross_validated_scores(table: DataFrame, models: list[str], k: int = CV_FOLD
             scored = fit_model(name, train, std.kept).transform(valid)
             out.append(scored.select(F.lit(ML.MODEL_NAMES[name]).alias("model"),
                                      F.lit(fold).alias("fold"), "module_id", "label",
-                                     "score", "prediction"))
+                                     "score", "prediction").checkpoint(eager=True))
         return out
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -362,72 +362,50 @@ def forest_candidates(grid: dict = FOREST_GRID) -> list[dict]:
 
 
 def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID, k: int = TUNING_FOLDS,
-                      parallelism: int = 4) -> tuple[DataFrame, dict]:
+                      parallelism: int = 5) -> tuple[DataFrame, dict]:
     """Mean and population std of fold F1 per forest candidate on the tuning folds of the
     training rows; returns the ranked table (ties to the earlier candidate) and the best.
 
-    Trees of a random forest are independent draws, so a forest of n trees is the union
-    of n / g forests of g trees (g the greatest common divisor of the tree counts) and
-    its probability is their mean.  For each (depth, split size, fold) the job fits the
-    blocks once with consecutive seeds and scores every tree count from them.  The fits
-    are independent MLlib jobs; a few run at once, as ``CrossValidator(parallelism=...)``
-    does.
+    Each fold fits one fully grown forest with the grid's largest tree count, and every
+    candidate is scored as a part of it.  A few folds are fitted at once.
     """
     spark = prep.scaled.sparkSession
     folded = tuning_fold_rows(prep).checkpoint(eager=True)
     cands = forest_candidates(grid)
-    counts = sorted({c["n_estimators"] for c in cands})
-    block = reduce(math.gcd, counts)
-    shapes = sorted({(c["max_depth"], c["min_samples_split"]) for c in cands},
-                    key=lambda t: (-1 if t[0] is None else t[0], t[1]))
-
-    def fold_scores(task: tuple[tuple, int]) -> list[tuple[tuple, int, int, float]]:
-        (depth, split), fold = task
-        train = folded.filter(F.col("fold") != fold)
-        scored = folded.filter(F.col("fold") == fold).select("module_id", "label", *prep.features)
-        scored = VectorAssembler(inputCols=prep.features, outputCol="_features").transform(scored)
-        for b in range(max(counts) // block):
-            model = ML.fit_random_forest(train, prep.features, n_trees=block, max_depth=depth,
-                                         min_samples_split=split, seed=SEED + b).model
-            model = (model.setProbabilityCol(f"_p{b}").setRawPredictionCol(f"_r{b}")
-                     .setPredictionCol(f"_y{b}"))
-            scored = model.transform(scored).withColumn(f"_s{b}", vector_to_array(f"_p{b}")[1])
-        y = F.col("label")
-        aggs = []
-        for n in counts:
-            parts = [F.col(f"_s{b}") for b in range(n // block)]
-            pred = (reduce(lambda a, c: a + c, parts) / len(parts)) > 0.5
-            aggs += [F.count_if((y == 1) & pred).alias(f"tp{n}"),
-                     F.count_if((y == 0) & pred).alias(f"fp{n}"),
-                     F.count_if((y == 1) & ~pred).alias(f"fn{n}")]
-        row = scored.agg(*aggs).first()
-        out = []
-        for n in counts:
-            tp, fp, fn = row[f"tp{n}"], row[f"fp{n}"], row[f"fn{n}"]
-            f1 = 0.0 if 2 * tp + fp + fn == 0 else 2.0 * tp / (2 * tp + fp + fn)
-            out.append(((depth, split), fold, n, f1))
-        return out
 
-    tasks = [(shape, fold) for shape in shapes for fold in range(k)]
+    def fold_scores(fold: int) -> DataFrame:
+        grown = ML.fit_random_forest(folded.filter(F.col("fold") != fold), prep.features,
+                                     n_trees=max(grid["n_estimators"]), seed=SEED)
+        scores = candidate_scores(read_forest(grown.model, spark), prep.features, cands, spark)
+        return (folded.filter(F.col("fold") == fold)
+                .select("fold", "label", F.posexplode(scores).alias("candidate", "score"))
+                .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
+
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = [r for part in pool.map(fold_scores, tasks) for r in part]
-    rows = []
-    for ci, cand in enumerate(cands):
-        shape = (cand["max_depth"], cand["min_samples_split"])
-        f1s = [f for s_, _, n, f in results if s_ == shape and n == cand["n_estimators"]]
-        mean = sum(f1s) / len(f1s)
-        std = (sum((x - mean) ** 2 for x in f1s) / len(f1s)) ** 0.5
-        rows.append((cand["n_estimators"], cand["max_depth"], cand["min_samples_split"],
-                     mean, std, ci))
-    order = sorted(rows, key=lambda r: (-r[3], r[5]))
-    ranked = [(r[0], r[1], r[2], r[3], r[4], i + 1) for i, r in enumerate(order)]
+        scored = reduce(DataFrame.unionByName, pool.map(fold_scores, range(k)))
+    per_fold = M.binary_metrics(scored, ["candidate", "fold"])
+    means = per_fold.groupBy("candidate").agg(
+        F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1")).collect()
+    order = sorted(means, key=lambda r: (-r["mean_f1"], r["candidate"]))
+    ranked = [(*cands[r["candidate"]].values(), r["mean_f1"], r["std_f1"], i + 1) for i, r in enumerate(order)]
     table = spark.createDataFrame(ranked, "n_estimators int, max_depth int, "
                                           "min_samples_split int, mean_f1 double, std_f1 double, rank int")
-    return table, cands[order[0][5]]
+    return table, cands[order[0]["candidate"]]
+
+
+def tuned_forest(prep: Prepared, best: dict) -> ML.MLlibModel:
+    """The best candidate fitted on all training rows, and saved below the checkpoint folder."""
+    tuned = ML.fit_random_forest(prep.train, prep.features, n_trees=best["n_estimators"],
+                                 max_depth=best["max_depth"], min_samples_split=best["min_samples_split"])
+    tuned.model.write().save(scratch_path(prep.scaled.sparkSession, "tuned-forest"))
+    return tuned
 
 
 def grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = grid_search_table(_prepared(spark, data_dir))
+    """Every candidate of the forest grid by its fold F1; the best one is refitted and saved."""
+    prep = _prepared(spark, data_dir)
+    table, best = grid_search_table(prep)
+    tuned_forest(prep, best)
     return table
 
 
@@ -435,13 +413,9 @@ def tuned_forest_comparison(prep: Prepared, grid: dict = FOREST_GRID) -> DataFra
     _, best = grid_search_table(prep, grid)
     default = {"n_estimators": 100, "max_depth": None, "min_samples_split": 2}
     spark = prep.scaled.sparkSession
-    parts = []
-    for variant, cand in (("default", default), ("tuned", best)):
-        model = ML.fit_random_forest(prep.train, prep.features, n_trees=cand["n_estimators"],
-                                     max_depth=cand["max_depth"],
-                                     min_samples_split=cand["min_samples_split"])
-        parts.append(model.transform(prep.test).withColumn("variant", F.lit(variant)))
-    ev = M.evaluate(parts[0].unionByName(parts[1]), ["variant"]).collect()
+    models = {"default": ML.fit_random_forest(prep.train, prep.features), "tuned": tuned_forest(prep, best)}
+    parts = [model.transform(prep.test).withColumn("variant", F.lit(variant)) for variant, model in models.items()]
+    ev = M.evaluate(parts[0].unionByName(parts[1]).checkpoint(eager=True), ["variant"]).collect()
     res = {r["variant"]: r for r in ev}
     rows = []
     for variant, cand in (("default", default), ("tuned", best)):

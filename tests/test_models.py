@@ -1,9 +1,12 @@
 """Model jobs on the smallest data folder: laws that hold whatever the fitted values."""
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tabclass.operators import models as ML
+from tabclass.operators.grown_forest import GrownForest, candidate_scores, read_forest
 from tabclass.plans import modelling as MD
 from tabclass.plans.feed import labelled_table
 
@@ -66,3 +69,36 @@ def test_small_grid_ranks_candidates(prep):
     assert len(rows) == 2  # depth 30 merges with no limit
     assert best["n_estimators"] == rows[0].n_estimators
     assert rows[0].mean_f1 >= rows[1].mean_f1
+
+
+def test_grown_forest_scores_like_the_model_and_like_shallower_ones(spark, prep):
+    grown = ML.fit_random_forest(prep.train, prep.features, n_trees=8)
+    cuts = [{"n_estimators": 8, "max_depth": None, "min_samples_split": 2},
+            {"n_estimators": 8, "max_depth": 0, "min_samples_split": 2},
+            {"n_estimators": 8, "max_depth": None, "min_samples_split": 10 ** 9}]
+    scores = candidate_scores(read_forest(grown.model, spark), prep.features, cuts, spark)
+    read = {r.module_id: r.scores for r in prep.test.select("module_id", scores.alias("scores")).collect()}
+    own = {r.module_id: r.score for r in grown.transform(prep.test).collect()}
+    assert all(read[i][0] == pytest.approx(own[i]) for i in own) and len(read) == len(own)
+    # Cut at the root, every row gets the share of defects in the bootstrap samples.
+    assert len({s[1] for s in read.values()}) == 1 and all(s[1] == s[2] for s in read.values())
+
+
+def test_paths_end_at_the_depth_limit_and_at_small_nodes():
+    # One tree: root (10 rows) splits a <= 0; its right child (4 rows) splits b <= 1.
+    forest = GrownForest(pd.DataFrame(
+        [(0, 0, 1, 2, 0, 0.0, 10, 0.5), (0, 1, -1, -1, -1, np.nan, 6, 0.1), (0, 2, 3, 4, 1, 1.0, 4, 0.75),
+         (0, 3, -1, -1, -1, np.nan, 1, 0.0), (0, 4, -1, -1, -1, np.nan, 3, 1.0)],
+        columns=["tree", "id", "left", "right", "feature", "threshold", "rows", "share"]))
+    x = np.array([[0.0, 9.0], [1.0, 1.0], [1.0, 2.0]])
+    assert forest.shares(x, None, 2)[:, 0].tolist() == [0.1, 0.0, 1.0]
+    assert forest.shares(x, 1, 2)[:, 0].tolist() == [0.1, 0.75, 0.75]
+    assert forest.shares(x, None, 5)[:, 0].tolist() == [0.1, 0.75, 0.75]
+    assert forest.shares(x, 0, 2)[:, 0].tolist() == [0.5, 0.5, 0.5]
+
+
+def test_tuned_forest_is_compared_with_the_default_one(prep):
+    grid = {"n_estimators": [5], "max_depth": [None], "min_samples_split": [2, 10]}
+    rows = {r.variant: r for r in MD.tuned_forest_comparison(prep, grid).collect()}
+    assert set(rows) == {"default", "tuned"} and rows["tuned"].n_estimators == 5
+    assert rows["tuned"].f1_delta == pytest.approx(rows["tuned"].f1 - rows["default"].f1)
