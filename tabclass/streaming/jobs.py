@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -150,31 +152,39 @@ def start_defect_scoring(stream: DataFrame, standardizer: Standardizer, model: G
 
 # ---------------------------------------------------------------- ARFF ingest
 
-def start_arff_ingest(stream: DataFrame, out_path: str, quarantine_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Convert exports as their lines arrive; each landed file holds whole exports.
+def start_arff_ingest(stream: DataFrame, out_path: str, quarantine_path: str, lines_path: str,
+                      checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Convert exports as their lines arrive, in one piece or in several.
 
-    Each micro-batch's exports are converted and written partitioned by export name;
-    exports already written (by an earlier run or a replayed batch) are skipped, so a
-    restart neither rewrites nor skips a file.  Bad lines go to the quarantine table.
+    Each micro-batch's lines are kept by export under ``lines_path``.  An export is
+    converted from all its lines so far and written as its own partition; one that is
+    complete after one micro-batch is written once.  Bad lines go to the quarantine
+    table.  The lines of one export must arrive in order, header first.  A replayed batch
+    replaces what it wrote before.
     """
+    def write(rows: DataFrame, path: str, *by: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("file_name", *by).parquet(path))
+
     def convert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        done = {n.split("=", 1)[1] for n in list_children(spark, out_path)
+        seen = {unquote(n.split("=", 1)[1]) for n in list_children(spark, lines_path)
                 if n.startswith("file_name=")}
-        todo = batch.filter(~F.col("file_name").isin(*done)) if done else batch
-        todo = todo.persist()
+        batch = batch.persist()
         try:
-            # Quarantine first, rows last: an export counts as done once its rows are
-            # committed, and a replay overwrites only the exports it carries.
-            (arff.bad_lines(arff.records(todo)).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_name").parquet(quarantine_path))
-            (arff.convert(todo).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("file_name").parquet(out_path))
+            write(batch.withColumn("batch_id", F.lit(batch_id)), lines_path, "batch_id")
+            # No more names than one micro-batch has exports.
+            again = [r.file_name for r in batch.select("file_name").distinct().collect() if r.file_name in seen]
+            todo = batch
+            if again:
+                kept = spark.read.schema(batch.schema).parquet(lines_path).select(batch.columns)
+                todo = (batch.filter(~F.col("file_name").isin(again))
+                        .unionByName(kept.filter(F.col("file_name").isin(again))
+                                     .dropDuplicates(["file_name", "line_no"])))
+            write(arff.bad_lines(arff.records(todo)), quarantine_path)
+            write(arff.convert(todo), out_path)
         finally:
-            todo.unpersist()
+            batch.unpersist()
 
     return _run(stream.writeStream.foreachBatch(convert), checkpoint, available_now)
 
