@@ -7,6 +7,9 @@ ROC area and curve, and per-class reports.  Label and prediction are 0/1, 1 posi
 
 from __future__ import annotations
 
+import math
+
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,8 +19,8 @@ from tabclass.operators.ranking import position_in_group
 MODEL_ORDER = ["Random Forest", "Gaussian Naive Bayes", "Logistic Regression",
                "Decision Tree", "K-Nearest Neighbors"]
 
-# Score buckets for the exact ROC computations: probabilities in [0, 1] are cut into
-# this many equal ranges so running sums never put a whole run into one task.
+# Score buckets for the exact ROC computations, so that running sums never put a whole
+# run into one task.
 SCORE_BUCKETS = 1024
 
 
@@ -64,12 +67,6 @@ def binary_metrics(pred: DataFrame, by: list[str]) -> DataFrame:
     return with_binary_metrics(confusion_counts(pred, by))
 
 
-def _score_bucket(score: Column, descending: bool = False) -> Column:
-    b = F.least(F.greatest(F.floor(score * SCORE_BUCKETS), F.lit(0)),
-                F.lit(SCORE_BUCKETS - 1)).cast("int")
-    return (F.lit(SCORE_BUCKETS - 1) - b) if descending else b
-
-
 def _score_counts(pred: DataFrame, by: list[str], label: str, score: str) -> DataFrame:
     """Positives and negatives per group and distinct score.
 
@@ -82,6 +79,22 @@ def _score_counts(pred: DataFrame, by: list[str], label: str, score: str) -> Dat
                  F.count_if(has & (F.col(label) == 0)).alias("_neg")))
 
 
+def with_score_buckets(counts: DataFrame) -> DataFrame:
+    """The counts per score, stored once, with a bucket ``_b`` that rises with the score.
+
+    Buckets are cut at quantiles of the distinct scores of all groups, so each has about
+    the same number of them wherever the scores lie.  Null scores are in the lowest.
+    """
+    counts = counts.checkpoint(eager=True)
+    steps = [i / SCORE_BUCKETS for i in range(1, SCORE_BUCKETS)]
+    cuts = counts.agg(F.percentile_approx("_s", steps, 10 * SCORE_BUCKETS)).first()[0] or []
+    # One half is a cut too, as there must be one.
+    splits = [-math.inf, *sorted({0.5, *filter(math.isfinite, cuts)}), math.inf]
+    cut = Bucketizer(splits=splits, inputCol="_key", outputCol="_b", handleInvalid="keep")
+    return (cut.transform(counts.withColumn("_key", F.coalesce("_s", F.lit(-math.inf)).cast("double")))
+            .withColumn("_b", F.col("_b").cast("int")).drop("_key"))
+
+
 def roc_auc(pred: DataFrame, by: list[str], label: str = "label",
             score: str = "score") -> DataFrame:
     """Exact area under the ROC curve per group, ties counting one half.
@@ -91,16 +104,15 @@ def roc_auc(pred: DataFrame, by: list[str], label: str = "label",
     is taken per score bucket, so no group is ranked in a single task.  Null when a
     group lacks either class.
     """
-    counts = _score_counts(pred, by, label, score)
-    bucket = _score_bucket(F.col("_s"))
-    per_bucket = (counts.withColumn("_b", bucket).groupBy(*by, "_b")
+    counts = with_score_buckets(_score_counts(pred, by, label, score))
+    per_bucket = (counts.groupBy(*by, "_b")
                   .agg(F.sum("_neg").alias("_bneg")))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*by, "_b",
                                 F.coalesce(F.sum("_bneg").over(w_b), F.lit(0)).alias("_off"))
     w_s = (Window.partitionBy(*by, "_b").orderBy("_s")
            .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (counts.withColumn("_b", bucket).join(offsets, [*by, "_b"])
+    ranked = (counts.join(offsets, [*by, "_b"])
               .withColumn("_below", F.col("_off") + F.coalesce(F.sum("_neg").over(w_s),
                                                                F.lit(0))))
     return (ranked.groupBy(*by)
@@ -158,10 +170,10 @@ def roc_curve(pred: DataFrame, by: list[str], label: str = "label",
     come from bucketed running sums and neighbours from equi-joins on (group, position),
     so no group is ordered in a single task.
     """
-    counts = _score_counts(pred, by, label, score).filter(F.col("_s").isNotNull())
-    bucket = _score_bucket(F.col("_s"), descending=True)
+    counts = with_score_buckets(_score_counts(pred, by, label, score).filter(F.col("_s").isNotNull()))
+    counts = counts.withColumn("_b", -F.col("_b"))
     # Cumulative counts in descending score order, by bucket offsets plus a local sum.
-    per_bucket = (counts.withColumn("_b", bucket).groupBy(*by, "_b")
+    per_bucket = (counts.groupBy(*by, "_b")
                   .agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"),
                        F.count(F.lit(1)).alias("_bd")))
     w_b = Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -175,7 +187,7 @@ def roc_curve(pred: DataFrame, by: list[str], label: str = "label",
         F.sum("_bd").over(w_all).alias("_D"))
     w_s = (Window.partitionBy(*by, "_b").orderBy(F.desc("_s"))
            .rowsBetween(Window.unboundedPreceding, 0))
-    pts = (counts.withColumn("_b", bucket).join(offsets, [*by, "_b"])
+    pts = (counts.join(offsets, [*by, "_b"])
            .filter((F.col("_P") > 0) & (F.col("_N") > 0))
            .select(*by, "_b", "_s", "_P", "_N", "_D",
                    (F.col("_op") + F.sum("_pos").over(w_s)).alias("tps"),

@@ -1,5 +1,6 @@
 """Operators on small hand-built tables with known answers, nulls, ties and constants."""
 
+import bisect
 import math
 
 import numpy as np
@@ -325,3 +326,17 @@ def test_blocked_knn_join_over_many_partitions(spark):
     squares = ((q[:, None] - c[None]) ** 2).sum(axis=2)
     assert got == {(i, k + 1): int(j) for i, row in enumerate(squares)
                    for k, j in enumerate(np.lexsort((np.arange(len(c)), row))[:5])}
+
+
+def test_scores_in_a_narrow_range_spread_over_many_buckets(spark):
+    # One run has all its scores below 0.001; the other lacks scores or has a single one.
+    rows = [(1, i % 2, i * 1e-7 + (i % 2) * 1e-5) for i in range(5000)] + [(2, 1, None), (2, 0, 0.9)]
+    df = spark.createDataFrame(rows, "run int, label int, score double")
+    counts = df.groupBy("run", F.col("score").alias("_s")).count()
+    sizes = [r["count"] for r in M.with_score_buckets(counts).groupBy("_b").count().collect()]
+    assert len(sizes) > M.SCORE_BUCKETS / 2 and max(sizes) < 25
+    got = {r.run: r.auc for r in M.roc_auc(df, ["run"]).collect()}
+    pos, neg = ([s for r, y, s in rows if r == 1 and y == k] for k in (1, 0))
+    neg.sort()
+    wins = sum((bisect.bisect_left(neg, s) + bisect.bisect_right(neg, s)) / 2 for s in pos)
+    assert got[1] == pytest.approx(wins / len(pos) / len(neg), abs=1e-12) and got[2] is None
