@@ -160,19 +160,16 @@ def approx_roc_auc(pred: DataFrame, by: list[str], label: str = "label",
     return fine.unionByName(exact)
 
 
-def roc_curve(pred: DataFrame, by: list[str], label: str = "label",
-              score: str = "score") -> DataFrame:
-    """ROC points per group at each distinct score, thinned, starting at (0, 0).
+def counts_at_thresholds(pred: DataFrame, by: list[str], label: str = "label",
+                         score: str = "score") -> DataFrame:
+    """For each distinct score ``_s``: positives ``tps`` and negatives ``fps`` that score at least that.
 
-    For scores in descending order, ``fps``/``tps`` count negatives/positives scoring at
-    least the threshold.  Interior points whose fps and tps both have zero second
-    difference lie on the line through their neighbours and are dropped.  Positions
-    come from bucketed running sums and neighbours from equi-joins on (group, position),
-    so no group is ordered in a single task.
+    Adds the group's positives ``_P``, negatives ``_N`` and the place ``_i`` of the score,
+    highest first.  Sums run within the score buckets ``_b``, with offsets from a small
+    table, so no group is ordered in a single task.  Rows without a score take no part.
     """
     counts = with_score_buckets(_score_counts(pred, by, label, score).filter(F.col("_s").isNotNull()))
     counts = counts.withColumn("_b", -F.col("_b"))
-    # Cumulative counts in descending score order, by bucket offsets plus a local sum.
     per_bucket = (counts.groupBy(*by, "_b")
                   .agg(F.sum("_pos").alias("_bp"), F.sum("_neg").alias("_bn"),
                        F.count(F.lit(1)).alias("_bd")))
@@ -183,17 +180,39 @@ def roc_curve(pred: DataFrame, by: list[str], label: str = "label",
         F.coalesce(F.sum("_bp").over(w_b), F.lit(0)).alias("_op"),
         F.coalesce(F.sum("_bn").over(w_b), F.lit(0)).alias("_on"),
         F.coalesce(F.sum("_bd").over(w_b), F.lit(0)).alias("_od"),
-        F.sum("_bp").over(w_all).alias("_P"), F.sum("_bn").over(w_all).alias("_N"),
-        F.sum("_bd").over(w_all).alias("_D"))
+        F.sum("_bp").over(w_all).alias("_P"), F.sum("_bn").over(w_all).alias("_N"))
     w_s = (Window.partitionBy(*by, "_b").orderBy(F.desc("_s"))
            .rowsBetween(Window.unboundedPreceding, 0))
-    pts = (counts.join(offsets, [*by, "_b"])
-           .filter((F.col("_P") > 0) & (F.col("_N") > 0))
-           .select(*by, "_b", "_s", "_P", "_N", "_D",
-                   (F.col("_op") + F.sum("_pos").over(w_s)).alias("tps"),
-                   (F.col("_on") + F.sum("_neg").over(w_s)).alias("fps"),
-                   (F.col("_od") + F.row_number().over(
-                       Window.partitionBy(*by, "_b").orderBy(F.desc("_s")))).alias("_i")))
+    return (counts.join(offsets, [*by, "_b"])
+            .select(*by, "_b", "_s", "_P", "_N",
+                    (F.col("_op") + F.sum("_pos").over(w_s)).alias("tps"),
+                    (F.col("_on") + F.sum("_neg").over(w_s)).alias("fps"),
+                    (F.col("_od") + F.row_number().over(
+                        Window.partitionBy(*by, "_b").orderBy(F.desc("_s")))).alias("_i")))
+
+
+def best_thresholds(pred: DataFrame, by: list[str], label: str = "label",
+                    score: str = "score") -> DataFrame:
+    """The score from which on predicting 1 gives each group's highest F1, and that F1.
+
+    Of equally good scores the largest wins.  A group without positives has F1 0.
+    """
+    f1 = safe_ratio(2 * F.col("tps"), F.col("tps") + F.col("fps") + F.col("_P"))
+    best = F.max(F.struct(f1.alias("f1"), F.col("_s").alias("threshold")))
+    return (counts_at_thresholds(pred, by, label, score).groupBy(*by).agg(best.alias("_best"))
+            .select(*by, "_best.threshold", "_best.f1"))
+
+
+def roc_curve(pred: DataFrame, by: list[str], label: str = "label",
+              score: str = "score") -> DataFrame:
+    """ROC points per group at each distinct score, thinned, starting at (0, 0).
+
+    For scores in descending order, ``fps``/``tps`` count negatives/positives scoring at
+    least the threshold.  Interior points whose fps and tps both have zero second
+    difference lie on the line through their neighbours and are dropped.  Neighbours
+    come from equi-joins on (group, position).
+    """
+    pts = counts_at_thresholds(pred, by, label, score).filter((F.col("_P") > 0) & (F.col("_N") > 0))
     prev = pts.select(*by, (F.col("_i") + 1).alias("_i"),
                       F.col("tps").alias("_tp0"), F.col("fps").alias("_fp0"))
     nxt = pts.select(*by, (F.col("_i") - 1).alias("_i"),

@@ -42,3 +42,27 @@ def position_in_group(df: DataFrame, group_cols: list[str], bucket: Column,
     return (tagged.join(offsets, [*group_cols, "_bucket"])
             .withColumn(out, (F.col("_offset") + F.row_number().over(inner) - 1).cast("long"))
             .drop("_bucket", "_offset"))
+
+
+def running_totals(df: DataFrame, group_cols: list[str], order_cols: list[Column],
+                   totals: dict[str, Column]) -> DataFrame:
+    """Add columns that sum up an expression from the start of each group to the row itself.
+
+    Rows are dealt to partitions by ranges of the whole order, so a group of any size
+    spreads over many tasks and ties in the leading columns do not matter.  The dealt rows
+    are checkpointed: sampled range bounds may differ when a lost partition is made again.
+    """
+    dealt = (df.repartitionByRange(*group_cols, *order_cols)
+             .withColumn("_range", F.spark_partition_id())
+             .withColumns({f"_add_{c}": e for c, e in totals.items()}).checkpoint(eager=True))
+    before = (Window.partitionBy(*group_cols).orderBy("_range")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = dealt.groupBy(*group_cols, "_range").agg(
+        *[F.sum(f"_add_{c}").alias(f"_sum_{c}") for c in totals]).select(
+        *group_cols, "_range", *[F.sum(f"_sum_{c}").over(before).alias(f"_before_{c}") for c in totals])
+    inner = (Window.partitionBy(*group_cols, "_range").orderBy(*order_cols)
+             .rowsBetween(Window.unboundedPreceding, 0))
+    none = F.lit(0)
+    return dealt.join(offsets, [*group_cols, "_range"]).select(*df.columns, *[
+        (F.coalesce(f"_before_{c}", none) + F.coalesce(F.sum(f"_add_{c}").over(inner), none)).alias(c)
+        for c in totals])

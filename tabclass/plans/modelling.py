@@ -21,14 +21,18 @@ from tabclass.operators import models as ML
 from tabclass.operators.grown_forest import candidate_scores, read_forest
 from tabclass.operators.neighbors import knn_join as exact_knn
 from tabclass.operators.preprocess import Standardizer, fit_standardizer
+from tabclass.operators.ranking import running_totals
 from tabclass.operators.sampling import split_summary as summarise_split
 from tabclass.operators.sampling import stratified_folds as fold_rows
 from tabclass.operators.sampling import stratified_split as split_rows
 from tabclass.operators.smote import resample_summary as summarise_resampling
 from tabclass.operators.smote import smote as oversample
+from tabclass.operators.transfer import transfer
 from tabclass.plans.feed import labelled_table
 from tabclass.session import scratch_path
+from tabclass.sources.arff import convert
 from tabclass.sources.modules import FEATURES
+from tabclass.sources.tables import read_table
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -195,6 +199,33 @@ def knn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(spark, data_dir, "knn")
 
 
+# ---------------------------------------------------------------- new modules and systems
+
+def score_records(table: DataFrame, records: DataFrame) -> DataFrame:
+    """Defect scores of converted export records by a forest fitted on the whole modelling table.
+
+    Filling and scaling are learned from the table too; a record's own label is reported
+    and never used.  ``rank`` orders each file, riskiest first.
+    """
+    std = fit_standardizer(table, FEATURES)
+    forest = ML.fit_random_forest(std.transform(table, keep=["module_id", "label"]), std.kept)
+    known = records.withColumns({"record": F.struct("file_name", "line_no", "module_name"),
+                                 "label": F.col("defects").cast("int")})
+    scores = forest.transform(std.transform(known, keep=["record", "label"]), key="record").select(
+        "record.*", "label", "score", "prediction")
+    ranked = running_totals(scores, ["file_name"], [F.desc("score"), F.asc("line_no")], {"rank": F.lit(1)})
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
+
+
+def score_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    return score_records(labelled_table(spark, data_dir), convert(read_table(spark, data_dir, "arff_lines")))
+
+
+def cross_system_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which systems' histories predict the defects of a system that has no labels yet."""
+    return transfer(labelled_table(spark, data_dir), FEATURES)
+
+
 # ---------------------------------------------------------------- oversampling
 
 def smote_rows(prep: Prepared) -> DataFrame:

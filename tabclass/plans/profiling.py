@@ -6,6 +6,8 @@ features, 0/1 label) and never split it: profiling describes the whole table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -148,6 +150,34 @@ def published_eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["feature_summary"])
 
 
+#: Report tables that plots are drawn from, and the columns that identify their rows.
+REPORT_KEYS = {
+    "class_distribution": ["label"],
+    "class_histograms": ["feature", "label", "bin"],
+    "outlier_boxplot_stats": ["feature"],
+    "correlation_matrix": ["feature", "feature_b"],
+}
+
+
+def report_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The written report tables in one long table: a row for each of their values, with its path."""
+    parts = []
+    for report, keys in REPORT_KEYS.items():
+        table = spark.read.parquet(paths[report]).withColumnRenamed("feature_a", "feature")
+        key = lambda name, kind: (F.col(name) if name in keys else F.lit(None)).cast(kind).alias(name)
+        values = F.array(*[F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                           for c in table.columns if c not in keys])
+        parts.append(table.select(
+            F.lit(report).alias("report"), F.lit(paths[report]).alias("path"), key("feature", "string"),
+            key("feature_b", "string"), key("label", "int"), key("bin", "int"), F.inline(values)))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def eda_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the profiling job and return the report tables as it wrote them."""
+    return report_tables(spark, write_eda_reports(labelled_table(spark, data_dir), scratch_path(spark, "eda")))
+
+
 def describe_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class and feature: count, mean, sample std, min, quartiles and max — the
     class-conditional view behind the per-class histograms."""

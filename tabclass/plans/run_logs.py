@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.operators import metrics as M
+from tabclass.operators.ranking import running_totals
 from tabclass.session import scratch_path
+from tabclass.sources.modules import module_snapshot
 from tabclass.sources.tables import read_table
 
 HOLDOUT_STAGES = ["baseline", "smote"]
@@ -232,6 +234,86 @@ def cv_fold_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fold_balance(_scores(spark, data_dir), read_table(spark, data_dir, "model_runs"))
 
 
+# ---------------------------------------------------------------- use of the scores
+
+def has_score(score: str = "score") -> F.Column:
+    return F.col(score).isNotNull() & ~F.isnan(score)
+
+
+def tuned_thresholds(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Per experiment and model: the threshold that its cross-validation scores favour, and
+    what it gains on the hold-out rows, beside the gain of oversampling.
+
+    The latest run with scores stands for a stage.  Only cross-validation rows decide the
+    threshold; hold-out rows are judged by it and by the logged predictions.
+    """
+    keys = ["experiment_id", "model"]
+    usable = scores.filter(has_score()).select("run_id", "label", "prediction", "score")
+    latest = (runs.filter(F.col("stage").isin("cv", *HOLDOUT_STAGES))
+              .join(usable.select("run_id"), "run_id", "left_semi")
+              .groupBy(*keys, "stage")
+              .agg(F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id")))
+    rows = usable.join(latest, "run_id").checkpoint(eager=True)
+    chosen = M.best_thresholds(rows.filter(F.col("stage") == "cv"), keys).withColumnRenamed("f1", "cv_f1")
+
+    def judged(stage: str, predicted: F.Column, name: str) -> list[F.Column]:
+        here, positive = F.col("stage") == stage, F.col("label") == 1
+        tp, fp = (F.count_if(here & predicted & side) for side in (positive, ~positive))
+        actual, rows_here = F.count_if(here & positive), F.count_if(here)
+        return [F.when(rows_here > 0, M.safe_ratio(2 * tp, tp + fp + actual)).alias(f"f1_{name}"),
+                F.when(rows_here > 0, M.safe_ratio(tp, actual)).alias(f"recall_{name}")]
+
+    logged = F.col("prediction") == 1
+    held = (rows.filter(F.col("stage") != "cv").join(chosen, keys)
+            .groupBy(*keys, "threshold", "cv_f1")
+            .agg(*judged("baseline", logged, "default"),
+                 *judged("baseline", F.col("score") >= F.col("threshold"), "tuned"),
+                 *judged("smote", logged, "smote")))
+    return held.filter("f1_default is not null").select(
+        *keys, "threshold", "cv_f1", "f1_default", "f1_tuned", "f1_smote", "recall_default", "recall_tuned",
+        "recall_smote", (F.col("f1_tuned") - F.col("f1_default")).alias("f1_gain"))
+
+
+def threshold_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tuned_thresholds(_scores(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+
+
+def reading_effort(scores: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Per run: defects found when modules are read by falling score, for a share of all lines.
+
+    ``sizes`` has the lines of code (``loc``) of each ``module_id``.  Rows without a score or
+    a positive size are counted as skipped.  ``recall_20`` is the share of defects within
+    the first fifth of the lines; ``effort_80`` is the share of lines that finds 80 % of them.
+    """
+    usable = F.coalesce(has_score() & ~F.isnan("loc") & (F.col("loc") > 0), F.lit(False))
+    rows = (scores.select("run_id", "score_id", "module_id", "label", "score")
+            .join(sizes.select("module_id", F.col("loc").cast("double").alias("loc")), "module_id", "left")
+            .withColumn("usable", usable)
+            .withColumn("loc", F.when(F.col("usable"), F.col("loc")))
+            .withColumn("defect", (F.col("usable") & (F.col("label") == 1)).cast("long")))
+    order = [F.desc("score"), F.asc("loc"), F.asc("module_id"), F.asc("score_id")]
+    read = running_totals(rows, ["run_id"], order, {"lines": F.col("loc"), "found": F.col("defect")})
+    whole = read.groupBy("run_id").agg(
+        F.count_if("usable").alias("n_modules"), F.count_if(~F.col("usable")).alias("n_skipped"),
+        F.sum("defect").alias("n_defects"), F.sum("loc").alias("total_loc"))
+    early = 5 * F.col("lines") <= F.col("total_loc")
+    enough = 5 * F.col("found") >= 4 * F.col("n_defects")
+    some = F.col("n_defects") > 0
+    keys = ["run_id", "n_modules", "n_skipped", "n_defects", "total_loc"]
+    return (read.filter("usable").select("run_id", "defect", "lines", "found").join(whole, "run_id").groupBy(*keys)
+            .agg(F.count_if(early).alias("n_read"),
+                 F.coalesce(F.sum(F.when(early, F.col("defect"))), F.lit(0)).alias("n_found"),
+                 F.min(F.when(enough, F.col("lines"))).alias("lines_80"))
+            .select(*keys, "n_read", "n_found",
+                    F.when(some, F.col("n_found") / F.col("n_defects")).alias("recall_20"),
+                    F.when(some, F.col("lines_80") / F.col("total_loc")).alias("effort_80")))
+
+
+def inspection_effort(spark: SparkSession, data_dir: str) -> DataFrame:
+    sizes = module_snapshot(read_table(spark, data_dir, "modules").select("module_id", "measured_at", "loc"))
+    return reading_effort(_scores(spark, data_dir), sizes)
+
+
 # ---------------------------------------------------------------- log validation
 
 def unknown_run_scores(model_scores: DataFrame, runs: DataFrame) -> DataFrame:
