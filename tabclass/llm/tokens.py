@@ -136,6 +136,18 @@ def encode_text(shared: Broadcast, text: str | None) -> bytes:
     return b"".join(encode_words(shared, split_words(shared, text or "")))
 
 
+def encode_batch(shared: Broadcast, texts: pd.Series) -> pd.Series:
+    """Ids of each text of a batch.
+
+    Spark asks again for the same batch for every further column that is made from the
+    ids, so a worker remembers its last one.
+    """
+    state = shared.value
+    if state.get("batch", (None,))[0] is not texts:
+        state["batch"] = texts, pd.Series([encode_text(shared, t) for t in texts])
+    return state["batch"][1]
+
+
 def word_table(docs: DataFrame, text_col: str, path: str, size: int = TABLE_WORDS) -> dict[str, bytes]:
     """Ids of the corpus's ``size`` most frequent words (ties by word), each encoded once."""
     words = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(r"\s*\S+"), F.lit(0))).alias("word"))
@@ -160,7 +172,7 @@ def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "i
 
     @F.pandas_udf("binary")
     def ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([encode_text(shared, t) for t in texts])
+        return encode_batch(shared, texts)
 
     return docs.withColumn(ids_col, ids(F.col(text_col)))
 
