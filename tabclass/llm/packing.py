@@ -1,58 +1,110 @@
 """Fill training sequences with documents that belong together.
 
-Documents are dealt to shards of bounded size.  Each shard has an inverted index of its
-documents' tokens with BM25 weights, whose document frequencies come from the whole
-corpus.  A document that opens a sequence is the seed: the index returns its closest
-unused neighbours, which fill the sequence one after another.  The one that does not fit
-is cut, and its rest opens the next sequence, so only a shard's last sequence has room left.
+Documents are packed in rounds.  Each round draws seeds from what is left, builds an
+inverted index of them with BM25 weights, whose document frequencies come from the whole
+corpus, and looks every document up in it.  A document joins its closest seed, wherever in
+the corpus that is, and a seed's documents fill its sequences, closest first.  What does not
+fill a whole sequence is dealt again in the next round.  There is one seed for every two
+sequences, so a round packs half of its tokens at least.
+
+The last few million tokens are packed one sequence after another: the document that opens
+it is the seed, and its closest unused neighbours follow.  The one that does not fit is cut,
+and its rest opens the next sequence, so only the last sequence of all has room left.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabclass.llm.tables import stored
 from tabclass.llm.tokens import encode_text, share_tokenizer, vocabulary_size
 
-#: Tokens of a shard, about; terms of a seed that are looked up; neighbours fetched at a time.
-SHARD_TOKENS, QUERY_TERMS, FETCH = 4_000_000, 24, 48
+#: Tokens that are packed one sequence after another; terms that are looked up at a time, weightiest
+#: first, until a neighbour is found; neighbours fetched at a time.
+LAST_TOKENS, QUERY_TERMS, FETCH = 4_000_000, 24, 48
+#: Seeds in one index, and documents that are looked up at a time.
+INDEX_SEEDS, BATCH_DOCS = 50_000, 1_000
+#: Up to so many rows of positions are sent to all executors, which spares moving the tokens.
+SENT_ROWS = 2_000_000
 #: The usual BM25 settings: saturation of repeated terms, and weight of a document's length.
 K1, B = 1.2, 0.75
 
-PIECE = "doc string, start long, length long, doc_tokens long, sequence long, offset long, ids binary"
+#: Tokens of a document, from ``start``, that lie together from ``at`` on in the sequences of a seed.
+SPAN = "row long, start long, length long, at long, seed long"
+#: The closest seed of a document; ``level`` falls with every further group of terms that it took.
+MATCH = "row long, start long, length long, level int, score float, seed long"
+
+
+def weigh(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, term and BM25 weight of every distinct term of each document, by document and term."""
+    sizes = np.array([len(d) for d in docs])
+    kind = np.int32 if len(docs) * len(idf) < 1 << 31 else np.int64
+    key = np.concatenate(docs).astype(kind) + np.repeat(np.arange(len(docs), dtype=kind) * kind(len(idf)), sizes)
+    key, times = np.unique(key, return_counts=True)
+    doc, term = np.divmod(key, kind(len(idf)))
+    times = times.astype(np.float32)
+    damped = (K1 * (1 - B + B * sizes / mean_length)).astype(np.float32)
+    return doc.astype(np.int32), term.astype(np.int32), idf[term] * times * np.float32(K1 + 1) / (times + damped[doc])
+
+
+def weighty_terms(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> list[np.ndarray]:
+    """The distinct terms of each document, weightiest first."""
+    doc, term, weight = weigh(docs, idf, mean_length)
+    ends = np.searchsorted(doc, np.arange(len(docs) + 1)).tolist()
+    return [term[a:b][np.argsort(-weight[a:b], kind="stable")] for a, b in zip(ends, ends[1:])]
 
 
 class Index:
-    """Postings of a shard's documents by term, each with its BM25 weight."""
+    """Postings of documents by term, each with its BM25 weight."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        sizes = np.array([len(d) for d in docs])
-        key = np.concatenate(docs).astype(np.int64) * len(docs) + np.repeat(np.arange(len(docs)), sizes)
-        key, times = np.unique(key, return_counts=True)
-        term, self.doc = np.divmod(key, len(docs))
-        self.weight = (idf[term] * times * (K1 + 1)
-                       / (times + K1 * (1 - B + B * sizes[self.doc] / mean_length))).astype(np.float32)
-        self.ends = np.searchsorted(term, np.arange(len(idf) + 1))
-        own = np.lexsort((-self.weight, self.doc))
-        ends = np.searchsorted(self.doc[own], np.arange(len(docs) + 1))
-        self.terms = [term[own[a: min(b, a + QUERY_TERMS)]] for a, b in zip(ends[:-1], ends[1:])]
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share a weighty term with the seed, best first, ``FETCH`` at most."""
-        score = np.zeros(len(unused), dtype=np.float32)
-        for term in self.terms[seed]:
-            span = slice(self.ends[term], self.ends[term + 1])
-            score[self.doc[span]] += self.weight[span]
-        score *= unused
+        self.size = len(docs)
+        parts = []
+        for at in range(0, len(docs), BATCH_DOCS):
+            doc, term, weight = weigh(docs[at: at + BATCH_DOCS], idf, mean_length)
+            parts.append((doc + np.int32(at), term, weight))
+        doc, term, weight = map(np.concatenate, zip(*parts))
+        order = np.argsort(term, kind="stable")
+        # add.at is fastest with positions of the machine's own width.
+        self.doc, self.weight = doc[order].astype(np.intp), weight[order]
+        self.ends = np.searchsorted(term[order], np.arange(len(idf) + 1))
+
+    def __setstate__(self, state: dict) -> None:
+        # NumPy's fast add.at asks for its own type objects, not for equal ones out of a pickle.
+        self.__dict__.update(state)
+        self.doc, self.weight = self.doc.view(np.intp), self.weight.view(np.float32)
+
+    def scores(self, terms: np.ndarray, unused: np.ndarray | None = None) -> tuple[int, np.ndarray]:
+        """How close each unused document is to the terms, by the first group of them that any shares.
+
+        The number of groups without a hit comes first.
+        """
+        score = np.zeros(self.size, dtype=np.float32)
+        for level, first in enumerate(range(0, len(terms), QUERY_TERMS)):
+            some = terms[first: first + QUERY_TERMS]
+            for a, b in zip(self.ends[some].tolist(), self.ends[some + 1].tolist()):
+                if a < b:
+                    np.add.at(score, self.doc[a:b], self.weight[a:b])
+            if unused is not None:
+                score *= unused
+            if score.any():
+                return level, score
+        return len(terms), score
+
+    def neighbours(self, terms: np.ndarray, unused: np.ndarray) -> np.ndarray:
+        """Unused documents that share one of the terms, best first, ``FETCH`` at most."""
+        _, score = self.scores(terms, unused)
         best = np.argpartition(-score, FETCH)[:FETCH] if len(score) > FETCH else np.arange(len(score))
         best = best[score[best] > 0]
         return best[np.argsort(-score[best], kind="stable")]
 
 
-def fill(docs: list[np.ndarray], index: Index, length: int):
+def fill(docs: list[np.ndarray], index: Index, terms: list[np.ndarray], length: int):
     """Pieces (document, start, length, sequence, offset) that hold every token once."""
     unused = np.ones(len(docs), dtype=bool)
     next_doc, sequence, room = 0, 0, length
@@ -60,7 +112,7 @@ def fill(docs: list[np.ndarray], index: Index, length: int):
     while True:
         doc = next((int(d) for d in near if unused[d]), None)
         if doc is None and seed is not None and room < length:
-            near = iter(index.neighbours(seed, unused))
+            near = iter(index.neighbours(terms[seed], unused))
             doc = next((int(d) for d in near), None)
         if doc is None:
             while next_doc < len(docs) and not unused[next_doc]:
@@ -102,29 +154,105 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
 
     coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids"))
                    .withColumn("row", F.monotonically_increasing_id()), "tokens")
+    width = np.dtype(kind).itemsize
     total = coded.agg(F.count("*").alias("docs"), F.sum(F.octet_length("ids")).alias("bytes")).first()
-    count, tokens = total["docs"], (total["bytes"] or 0) // np.dtype(kind).itemsize
+    count, tokens = total["docs"], (total["bytes"] or 0) // width
     frequency = document_frequencies(coded, kind)
     idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    known = docs.sparkSession.sparkContext.broadcast(idf)
+    known = docs.sparkSession.sparkContext.broadcast((idf, tokens / max(count, 1)))
+
+    left, spans, seeds = coded.select("row", F.lit(0).cast("long").alias("start"), "ids"), [], 0
+    while tokens > max(LAST_TOKENS, 16 * length):
+        wanted = tokens // (2 * length)
+        joined = closest_seeds(left, count, wanted, seeds, known, kind)
+        ranked = Window.partitionBy("seed").orderBy(F.desc("level"), F.desc("score"), "row")
+        placed = joined.withColumns({
+            "at": F.sum("length").over(ranked.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"),
+            "full": F.expr(f"sum(length) over (partition by seed) div {length} * {length}")})
+        # Tokens of the document that lie in whole sequences.
+        placed = stored(placed.withColumn("fits", F.greatest(F.lit(0), F.least("length", F.col("full") - F.col("at")))), "places")
+        spans.append(placed.filter("fits > 0").select("row", "start", F.col("fits").alias("length"), "at", "seed"))
+        rest = placed.filter("fits < length").select("row", (F.col("start") + F.col("fits")).alias("start"),
+                                                     (F.col("length") - F.col("fits")).alias("length"))
+        total = rest.agg(F.count("*").alias("docs"), F.sum("length").alias("tokens")).first()
+        count, tokens, seeds = total["docs"], total["tokens"] or 0, seeds + count
+        left = with_tokens(coded, rest, count, width).select("row", "start", "ids")
 
-    def pack_shard(group: pd.DataFrame) -> pd.DataFrame:
+    def pack_last(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row")
-        ids = [np.frombuffer(x, dtype=kind).astype("<u4") for x in group["ids"]]
-        names = group["doc"].tolist()
-        base = int(group["shard"].iloc[0]) << 32
-        index = Index(ids, known.value, tokens / count)
-        return pd.DataFrame([(names[d], at, size, len(ids[d]), base + sequence, offset, ids[d][at: at + size].tobytes())
-                             for d, at, size, sequence, offset in fill(ids, index, length)],
-                            columns=["doc", "start", "length", "doc_tokens", "sequence", "offset", "ids"])
-
-    shards = tokens // SHARD_TOKENS + 1
-    pieces = (coded.select("row", F.col("doc").cast("string").alias("doc"), "ids",
-                           F.pmod(F.xxhash64("row"), F.lit(shards)).alias("shard"))
-              .groupBy("shard").applyInPandas(pack_shard, PIECE))
-    return pieces.select(
-        F.col("doc").cast(docs.schema[id_col].dataType).alias("doc"), "start", "length", "doc_tokens",
-        F.col("sequence").alias("sequence_id"), "offset", "ids")
+        ids = [np.frombuffer(x, dtype=kind) for x in group["ids"]]
+        rows, starts = group["row"].to_numpy(), group["start"].to_numpy()
+        return pd.DataFrame([(rows[d], starts[d] + at, size, offset, seeds + sequence)
+                             for d, at, size, sequence, offset in fill(
+                                 ids, Index(ids, *known.value), weighty_terms(ids, *known.value), length)],
+                            columns=["row", "start", "length", "at", "seed"])
+
+    spans.append(left.groupBy().applyInPandas(pack_last, SPAN))
+    # A span reaches over one sequence or several; each gets its piece.
+    pieces = reduce(DataFrame.union, spans).withColumn(
+        "nth", F.explode(F.expr(f"sequence(at div {length}, (at + length - 1) div {length})")))
+    begin = F.greatest("at", F.col("nth") * length)
+    pieces = stored(pieces.select(
+        "row", (F.col("start") + begin - F.col("at")).alias("start"),
+        (F.least(F.col("at") + F.col("length"), (F.col("nth") + 1) * length) - begin).alias("length"),
+        (F.shiftleft("nth", 40) + F.col("seed")).alias("sequence_id"), (begin - F.col("nth") * length).alias("offset")), "pieces")
+
+    @F.pandas_udf("binary")
+    def widened(ids: pd.Series) -> pd.Series:
+        return pd.Series([np.frombuffer(x, dtype=kind).astype("<u4").tobytes() for x in ids])
+
+    return with_tokens(coded, pieces, pieces.count(), width).select(
+        "doc", "start", "length", "doc_tokens", "sequence_id", "offset", widened("ids").alias("ids"))
+
+
+def with_tokens(coded: DataFrame, parts: DataFrame, count: int, width: int) -> DataFrame:
+    """The ``count`` parts (row, start, length) of documents, with ``doc``, ``doc_tokens`` and their own ``ids``."""
+    parts = F.broadcast(parts) if count <= SENT_ROWS else parts
+    return coded.withColumn("doc_tokens", F.expr(f"cast(octet_length(ids) div {width} as bigint)")).join(parts, "row").withColumn(
+        "ids", F.expr(f"substring(ids, cast(start * {width} + 1 as int), cast(length * {width} as int))"))
+
+
+def closest_seeds(left: DataFrame, count: int, wanted: int, first: int, known, kind: str) -> DataFrame:
+    """The closest of about ``wanted`` seeds for each of the ``count`` documents; seeds are numbered from ``first``.
+
+    Seeds are drawn by a hash of their row.  A seed is closest to itself.
+    """
+    drawn = left.filter(F.pmod(F.xxhash64("row", F.lit(first)), F.lit(count)) < wanted)
+    blocks, found = wanted // INDEX_SEEDS + 1, []
+    for block in range(blocks):
+        seeds = drawn.filter(F.pmod(F.hash("row"), F.lit(blocks)) == block).select("row", "ids").toPandas().sort_values("row")
+        if seeds.empty:
+            continue
+        index = Index([np.frombuffer(x, dtype=kind) for x in seeds["ids"]], *known.value)
+        shared = left.sparkSession.sparkContext.broadcast((index, seeds["row"].to_numpy(), first))
+        first += len(seeds)
+
+        def look_up(batches, shared=shared):
+            index, rows, first = shared.value
+            for batch in batches:
+                for at in range(0, len(batch), BATCH_DOCS):
+                    part = batch.iloc[at: at + BATCH_DOCS]
+                    ids = [np.frombuffer(x, dtype=kind) for x in part["ids"]]
+                    own = np.minimum(np.searchsorted(rows, part["row"]), len(rows) - 1)
+                    out = []
+                    for terms, row, seed in zip(weighty_terms(ids, *known.value), part["row"], own):
+                        if rows[seed] == row:
+                            out.append((1, 0.0, first + seed))
+                            continue
+                        level, score = index.scores(terms)
+                        best = int(score.argmax())
+                        out.append((-level, score[best], first + best))
+                    level, score, seed = zip(*out)
+                    yield pd.DataFrame({"row": part["row"].to_numpy(), "start": part["start"].to_numpy(),
+                                        "length": [len(x) for x in ids], "level": level, "score": score, "seed": seed})
+
+        found.append(stored(left.mapInPandas(look_up, MATCH), "matches") if blocks > 1 else left.mapInPandas(look_up, MATCH))
+    if not found:  # none was drawn: try the next hash
+        return closest_seeds(left, count, wanted, first + 1, known, kind)
+    if len(found) == 1:
+        return found[0]
+    best = F.max_by(F.struct("start", "length", "level", "score", "seed"), F.struct("level", "score", "seed"))
+    return reduce(DataFrame.union, found).groupBy("row").agg(best.alias("best")).select("row", "best.*")
 
 
 def document_frequencies(coded: DataFrame, kind: str) -> np.ndarray:
