@@ -1,8 +1,8 @@
 """Find licence notices by their rarest words.
 
-Notices are templates whose words are indexed by position.  In a file, the licence words
-that fewest documents of the corpus contain are looked up first; where several of them
-lie as far apart as in a template, the template is laid over the file at that place.  It
+Notices are templates whose words are indexed by position.  Of each template, the words
+that fewest documents of the corpus contain are looked up; where several of them lie as
+far apart as in the template, the template is laid over the file at that place.  It
 counts if enough of its words are there, weighed by rarity, and its key phrase is complete.
 Plain names of licences are found besides, wherever their words follow each other.
 """
@@ -55,9 +55,8 @@ TEMPLATES = [
     ("unlicense", "this is free and unencumbered software released into the public domain",
      "free and unencumbered software"),
 ]
-#: Rarest licence words of a file that are looked up, of which this many must agree on a place,
-#: and the share of a template's weight that must be there.
-RARE_WORDS, VOTES, SHARE = 16, 2, 0.7
+#: Looked-up words that must agree on a place, and the share of a template's weight that must be there.
+VOTES, SHARE = 2, 0.7
 
 FOUND = ("struct<n_words:bigint,named:array<struct<label:string,start:bigint>>,"
          "quoted:array<struct<label:string,start:bigint,score:double>>>")
@@ -103,25 +102,33 @@ def rarity(docs: DataFrame, text_col: str = "text") -> dict[int, float]:
     return {int(h): math.log((counts.get(-1, 0) + 1) / (counts.get(i, 0) + 1)) + 0.1 for i, h in enumerate(vocabulary)}
 
 
+def lookup_places(weights: np.ndarray) -> np.ndarray:
+    """Places of a template's rarest words, as many as every match needs to have ``VOTES`` of them.
+
+    A match may lack ``1 - SHARE`` of the weight.  Words that weigh more than that and the
+    ``VOTES - 1`` rarest together cannot all but ``VOTES - 1`` be missing.
+    """
+    order = np.argsort(-weights, kind="stable")
+    spare = (1 - SHARE) * weights.sum() + weights[order[: VOTES - 1]].sum()
+    return order[: np.searchsorted(np.cumsum(weights[order]), spare * (1 + 1e-9), side="right") + 1]
+
+
 class PositionIndex:
-    """Templates by word: where each licence word stands in which template."""
+    """Templates by word: where their rarest words stand in which template."""
 
     def __init__(self, idf: dict[int, float]):
-        self.idf, self.vocabulary = idf, licence_words()
         self.templates = [(label, _hashes(text), _hashes(key)) for label, text, key in TEMPLATES]
         self.weights = [np.array([idf[int(h)] for h in words]) for _, words, _ in self.templates]
         self.postings: dict[int, list[tuple[int, int]]] = {}
         for t, (_, words, _) in enumerate(self.templates):
-            for at, h in enumerate(words):
-                self.postings.setdefault(int(h), []).append((t, at))
+            for at in lookup_places(self.weights[t]).tolist():
+                self.postings.setdefault(int(words[at]), []).append((t, at))
+        self.vocabulary = np.array(sorted(self.postings), dtype=np.uint64)
 
     def quotes(self, words: np.ndarray) -> list[tuple[str, int, float]]:
         """Label, start and share of every template that the words contain."""
         at = _known_words(words, self.vocabulary)
-        found = words[at]
-        rare = sorted(set(found.tolist()), key=lambda h: (-self.idf[h], h))[:RARE_WORDS]
-        keep = np.isin(found, np.array(rare, dtype=np.uint64))
-        votes = Counter((t, place - inside) for place, h in zip(at[keep].tolist(), found[keep].tolist())
+        votes = Counter((t, place - inside) for place, h in zip(at.tolist(), words[at].tolist())
                         for t, inside in self.postings[h])
         out = []
         for (t, start), n in votes.items():
