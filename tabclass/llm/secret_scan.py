@@ -11,6 +11,8 @@ placeholders on the allow list do not count.  Everything is a column expression.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +27,11 @@ KINDS = ["assign", "access", "hex", "entropy"]
 #: digits, or of any key characters, counts as random.
 WINDOW, HEX_BITS, KEY_BITS = 20, 3.0, 3.8
 
-#: Candidates that are no secrets: numbers, UUIDs, lower-case words with separators,
-#: runs of the alphabet and placeholders.
-ALLOWED = (r"^[0-9_=+/-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$|^[/_=+-]*[a-z]+([/_=+-]+[a-z]*)*$"
-           r"|(?i:abcdefghij|0123456789|example|placeholder|your_|xxxx)")
+#: Random parts that are no secrets: numbers, and lower-case words with separators.
+ALLOWED = r"^[0-9_=+/-]+$|^[/_=+-]*[a-z]+([/_=+-]+[a-z]*)*$"
+#: Text that is no part of a secret, while what stands beside it may be: UUIDs, runs of the alphabet, placeholders.
+HARMLESS = (r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
+            r"|(?i:abcdefghij(?:klmnopqrstuvwxyz)?|0123456789|example|placeholder|your_|xxxx+)")
 
 SPAN = "struct<start:int,rank:int,end:int>"
 _FIRST_CODE, _CODES = ord("+"), ord("z") - ord("+") + 1
@@ -67,11 +70,14 @@ def random_part(candidate: Column) -> Column:
     codes = F.transform(F.split(candidate, ""), lambda c: F.ascii(c) - F.lit(_FIRST_CODE))
     left = F.concat(F.array_repeat(F.lit(-1), WINDOW), codes)
     steps = F.slice(F.arrays_zip(codes.alias("new"), left.alias("old")), F.lit(1), F.length(candidate))
-    bits = F.when(candidate.rlike("^[0-9a-fA-F]+$"), F.lit(HEX_BITS)).otherwise(F.lit(KEY_BITS))
-    most = (F.lit(math.log2(WINDOW)) - bits) * WINDOW
+    most = lambda bits: F.lit((math.log2(WINDOW) - bits) * WINDOW)
+    among = lambda code, *spans: reduce(or_, (code.between(ord(a) - _FIRST_CODE, ord(z) - _FIRST_CODE) for a, z in spans)).cast("int")
+    digit = lambda code: among(code, "09")
+    letter = lambda code: among(code, "af", "AF")
+    capital = lambda code: among(code, "AZ")
     start = F.struct(F.array_repeat(F.lit(0), _CODES).alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(0).alias("at"), F.lit(None).cast("int").alias("first"),
-                     F.lit(None).cast("int").alias("last"), most.alias("most"))
+                     F.lit(None).cast("int").alias("last"), *(F.lit(0).alias(c) for c in ("digits", "letters", "capitals")))
 
     def step(acc, x):
         new, old = x["new"], x["old"]
@@ -80,40 +86,58 @@ def random_part(candidate: Column) -> Column:
         total = F.when(new == old, acc["sum"]).otherwise(
             acc["sum"] + _weight(n_new + 1) - _weight(n_new) + _weight(n_old - 1) - _weight(n_old))
         at = acc["at"] + 1
-        hit = (at >= WINDOW) & (total <= acc["most"])
+        digits, letters, capitals = (acc[c] + is_a(new) - is_a(old) for c, is_a in (
+            ("digits", digit), ("letters", letter), ("capitals", capital)))
+        limit = F.when((letters > 0) & (digits + letters == WINDOW), most(HEX_BITS)).otherwise(most(KEY_BITS))
+        hit = (at >= WINDOW) & (total <= limit)
         counts = F.transform(acc["counts"], lambda n, i: n + (i == new).cast("int") - (i == old).cast("int"))
         return F.struct(counts.alias("counts"), total.alias("sum"), at.alias("at"),
                         F.when(hit & acc["first"].isNull(), at - WINDOW).otherwise(acc["first"]).alias("first"),
-                        F.when(hit, at).otherwise(acc["last"]).alias("last"), acc["most"].alias("most"))
+                        F.when(hit, at).otherwise(acc["last"]).alias("last"),
+                        digits.alias("digits"), letters.alias("letters"), capitals.alias("capitals"))
 
     return F.aggregate(steps, start, step, lambda acc: F.when(
         acc["first"].isNotNull(), F.struct(acc["first"].alias("first"), acc["last"].alias("last"))))
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the sorted spans, so that positions stay."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(acc, span):
+        begin, end = F.greatest(acc["at"], span["start"]), F.greatest(acc["at"], span["end"])
+        return F.struct(end.alias("at"), F.concat(acc["parts"], F.array(
+            F.substring(text, acc["at"] + 1, begin - acc["at"]), F.repeat(F.lit(" "), end - begin))).alias("parts"))
+
+    return F.aggregate(spans, start, step, lambda acc: F.concat(
+        F.array_join(acc["parts"], ""), F.substring(text, acc["at"] + 1, F.length(text))))
+
+
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The documents with a column ``spans``: array of (start, rank, end), by start and rank.
 
     Positions are characters from 0, end exclusive; ``rank`` is the place in ``KINDS``.
-    Matches of one known form do not overlap; an entropy span that meets one of a known
-    form is left out.  Null and empty texts have no spans.  Other columns stay; one that
+    Matches of one known form do not overlap; entropy spans are looked for in the text
+    between known forms and harmless strings.  Null and empty texts have no spans.  Other columns stay; one that
     is named ``spans`` is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     value = lambda hit: F.length(F.regexp_extract(hit, ASSIGN, 1)) >= 8
     known = F.concat(_matches(text, ASSIGN, 0, value), _matches(text, ACCESS, 1), _matches(text, HEX, 2))
     found = docs.withColumn("_known", known).withColumn(
-        "_runs", _matches(text, CANDIDATE, 3, lambda run: ~run.rlike(ALLOWED)))
+        "_cuts", F.sort_array(F.concat("_known", _matches(text, HARMLESS, 3)))).withColumn(
+        "_rest", F.when(F.size("_cuts") > 0, _blanked(text, F.col("_cuts"))).otherwise(text)).withColumn(
+        "_runs", _matches(F.col("_rest"), CANDIDATE, 3))
+    cut = lambda span: F.substring(F.col("_rest"), span["start"] + 1, span["end"] - span["start"])
 
     def narrowed(run):
-        part = random_part(F.substring(text, run["start"] + 1, run["end"] - run["start"]))
+        part = random_part(cut(run))
         return F.transform(F.array(part), lambda p: F.struct(
             (run["start"] + p["first"]).alias("start"), run["rank"].alias("rank"),
             (run["start"] + p["last"]).alias("end")))[0]
 
-    apart = F.filter(F.col("_runs"), lambda run: ~F.exists(
-        F.col("_known"), lambda k: (k["start"] < run["end"]) & (run["start"] < k["end"])))
-    likely = F.filter(F.transform(apart, narrowed), lambda s: s["start"].isNotNull())
-    return found.withColumn("spans", F.sort_array(F.concat("_known", likely))).drop("_known", "_runs")
+    likely = F.filter(F.transform("_runs", narrowed), lambda s: s["start"].isNotNull() & ~cut(s).rlike(ALLOWED))
+    return found.withColumn("spans", F.sort_array(F.concat("_known", likely))).drop("_known", "_cuts", "_rest", "_runs")
 
 
 def redact(docs: DataFrame, text_col: str = "text", label: str = "[secret]") -> DataFrame:
