@@ -24,8 +24,9 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "entropy"]
 
 #: Characters in the entropy window, and the bits a character from which a window of hexadecimal
-#: digits, or of any key characters, counts as random.
-WINDOW, HEX_BITS, KEY_BITS = 20, 3.0, 3.8
+#: digits, of capitals with digits, or of any key characters, counts as random.  Of random keys of
+#: 20 characters from A-Z and 2-7 or 0-9, 99 % have more than 3.34 bits.
+WINDOW, HEX_BITS, CAPITAL_BITS, KEY_BITS = 20, 3.0, 3.3, 3.8
 
 #: Random parts that are no secrets: numbers, and lower-case words with separators.
 ALLOWED = r"^[0-9_=+/-]+$|^[/_=+-]*[a-z]+([/_=+-]+[a-z]*)*$"
@@ -88,7 +89,8 @@ def random_part(candidate: Column) -> Column:
         at = acc["at"] + 1
         digits, letters, capitals = (acc[c] + is_a(new) - is_a(old) for c, is_a in (
             ("digits", digit), ("letters", letter), ("capitals", capital)))
-        limit = F.when((letters > 0) & (digits + letters == WINDOW), most(HEX_BITS)).otherwise(most(KEY_BITS))
+        limit = F.when((letters > 0) & (digits + letters == WINDOW), most(HEX_BITS)).when(
+            (digits > 0) & (digits + capitals == WINDOW), most(CAPITAL_BITS)).otherwise(most(KEY_BITS))
         hit = (at >= WINDOW) & (total <= limit)
         counts = F.transform(acc["counts"], lambda n, i: n + (i == new).cast("int") - (i == old).cast("int"))
         return F.struct(counts.alias("counts"), total.alias("sum"), at.alias("at"),
