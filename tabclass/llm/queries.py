@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm import (exact_dedup, license_scan, metric_tree, near_dedup, packing, piece_counts, quality,
-                          secret_scan, tokens, warc_records)
+from tabclass.llm import (exact_dedup, fill_middle, license_scan, metric_tree, near_dedup, packing, phrases, piece_counts,
+                          quality, secret_scan, tokens, warc_records)
 from tabclass.sources.tables import read_table
 
 
@@ -101,3 +101,17 @@ def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and word pieces of every document, by greedy longest match."""
     pieces = piece_counts.byte_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return piece_counts.count_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep together most."""
+    found = phrases.mine(read_table(spark, data_dir, "documents"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
+
+
+def gap_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example, with digests of it and of the text restored from it."""
+    made = fill_middle.make_examples(read_table(spark, data_dir, "documents"))
+    return made.select(F.col("doc").alias("doc_id"), "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("example", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restore_text(F.col("example"), F.col("form")), 256).alias("restored_sha256"))
