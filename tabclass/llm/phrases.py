@@ -7,8 +7,8 @@ are as many as its words, so counting goes in two steps:
 * Hashes are counted for one length after another.  A phrase can be frequent only if both of
   its shorter parts are, so most places drop out early.  What passes is a bit in a map of fixed size.
 * The phrases that pass are counted exactly, in a trie of words whose leaves are hash tables.
-  A full table bursts into one for each next word, and a full trie hands its largest
-  branches over as sorted runs, which Spark merges by their first two words.
+  A full table bursts into one for each next word, and a full trie hands its largest branches
+  over as sorted runs, split by the first two words.  Runs of the same words merge in one task.
 
 Two hashes that meet in a bit only let a rare phrase through to the exact count.
 """
@@ -17,13 +17,14 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabclass.llm.shingles import mix, multipliers
+from tabclass.llm.shingles import mix, multipliers, word_hashes, word_table
 from tabclass.llm.tables import stored
 
 #: Words of the longest phrase, and the longest that is sifted by hash before the exact count.
@@ -39,25 +40,41 @@ BURST, MOST_ENTRIES, MOST_WORDS = 4096, 1 << 20, 1 << 20
 BREAKS = bytes.maketrans(b".,;:!?\n\v\f\r\t", b"," * 10 + b" ")
 
 
+WORD_BYTES = word_table(b" ")
+
+
+def split_pieces(text: str) -> bytes:
+    """Words between blanks, and a comma as a word of its own where a piece ends."""
+    return text.encode().lower().translate(BREAKS).replace(b",", b" , ")
+
+
+def hash_words(pieces: bytes) -> np.ndarray:
+    return word_hashes(pieces.decode(), WORD_BYTES)
+
+
+#: The hash of the end of a piece.
+END = hash_words(b",")[0]
+
+
 class Words:
     """Numbers for the words of a task, from 1 on, and a hash of each; 0 is the end of a piece."""
 
     def __init__(self):
         self.number = defaultdict(lambda: len(self.number))
         self.number[b","] = 0
-        self.hashes = np.zeros(1, dtype=np.uint64)
+        self.hashes = hash_words(b",")
 
-    def read(self, text: str) -> np.ndarray:
-        found = text.encode().lower().translate(BREAKS).replace(b",", b" , ").split()
+    def read(self, pieces: bytes) -> np.ndarray:
+        found = pieces.split()
         out = np.fromiter(map(self.number.__getitem__, found), dtype=np.int32, count=len(found))
         if len(self.number) > len(self.hashes):
-            new = list(self.number)[len(self.hashes):]
-            self.hashes = np.append(self.hashes, pd.util.hash_array(np.array(new, dtype=object), categorize=False))
+            new = islice(self.number, len(self.hashes), None)
+            self.hashes = np.append(self.hashes, hash_words(b" ".join(new)))
         return out
 
 
-def read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
-    """Language and joined texts, about ``READ_CHARS`` at a time."""
+def read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, bytes]]:
+    """Language and words of the texts, about ``READ_CHARS`` at a time."""
     for batch in batches:
         for lang, texts in batch.groupby("lang")["text"]:
             held, size = [], 0
@@ -65,16 +82,15 @@ def read_texts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[str, str]]:
                 held.append(text)
                 size += len(text)
                 if size > READ_CHARS:
-                    yield lang, "\n".join(held)
+                    yield lang, split_pieces("\n".join(held))
                     held, size = [], 0
-            yield lang, "\n".join(held)
+            yield lang, split_pieces("\n".join(held))
 
 
-def phrase_hashes(lang: str, words: np.ndarray, hashes: np.ndarray, size: int) -> np.ndarray:
-    """A hash of the ``size`` words from each place on, and of the language; breaks are not looked at."""
+def phrase_hashes(lang: str, word: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on, and of the language, made from hashes of words."""
     factor = multipliers(1, seed=31)[0]
-    word = hashes[words]
-    out = np.full(max(0, len(words) - size + 1), pd.util.hash_array(np.array([lang], dtype=object))[0])
+    out = np.full(max(0, len(word) - size + 1), pd.util.hash_array(np.array([lang], dtype=object))[0])
     for i in range(size):
         out = out * factor + word[i: i + len(out)]
     return mix(out)
@@ -85,18 +101,18 @@ def in_map(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (bits[place >> np.uint64(6)] >> (place & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def lengths(lang: str, words: np.ndarray, hashes: np.ndarray, bits: np.ndarray | None, sifted: int, longest: int) -> np.ndarray:
+def lengths(lang: str, word: np.ndarray, bits: np.ndarray, sifted: int, longest: int) -> np.ndarray:
     """How many words from each place on, ``longest`` at most, may form a frequent phrase.
 
     Phrases of up to ``sifted`` words must be in the map, and longer ones must have both shorter parts.
     """
-    inside = words > 0
-    out = inside.astype(np.int8) if not sifted else np.zeros(len(words), dtype=np.int8)
+    inside = word != END
+    out = np.zeros(len(word), dtype=np.int8)
     for size in range(1, longest + 1):
         if size > 1:
             inside = inside[:-1] & inside[1:]
         if size <= sifted:
-            inside = inside & in_map(bits, phrase_hashes(lang, words, hashes, size))
+            inside = inside & in_map(bits, phrase_hashes(lang, word, size))
         out[: len(inside)][inside] = size
     return out
 
@@ -132,10 +148,11 @@ class PhraseTrie:
                 for key, n in below.items():
                     burst.setdefault(int.from_bytes(key[:4]), Counter())[key[4:]] = n
 
-    def take(self, word: int) -> tuple[np.ndarray, np.ndarray]:
-        """Remove the branch of a first word: its sequences in order, and their counts."""
-        keys, counts = zip(*sorted(branch(self.root.pop(word), word.to_bytes(4))))
-        return np.frombuffer(b"".join(keys), dtype=">i4").reshape(len(keys), -1), np.array(counts)
+    def take(self, words: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Remove the branches of some first words: their sequences in order, and how often each occurs."""
+        found = sorted(entry for word in words for entry in branch(self.root.pop(word), word.to_bytes(4)))
+        rows = np.frombuffer(b"".join(key for key, _ in found), dtype=">i4").reshape(len(found), -1)
+        return rows.astype(np.int32), np.array([n for _, n in found], dtype=np.int64)
 
     def largest(self, most: int) -> list[int]:
         """First words of the largest branches, as many as it takes to leave ``most`` entries at most."""
@@ -158,18 +175,28 @@ def branch(node: Counter | dict, head: bytes) -> Iterator[tuple[bytes, int]]:
             yield from branch(below, head + key.to_bytes(4))
 
 
-def sorted_run(trie: PhraseTrie, first_words: list[int], names: list[bytes]) -> Iterator[tuple[str, str, int]]:
-    """Every phrase of some branches, its first two words and its count; a phrase counts wherever it begins a sequence."""
-    for word in first_words:
-        rows, counts = trie.take(word)
-        for size in range(1, rows.shape[1] + 1):
-            new = np.append(True, (rows[1:, :size] != rows[:-1, :size]).any(axis=1))
-            starts = np.flatnonzero(new)
-            totals = np.add.reduceat(counts, starts)
-            for row, n in zip(rows[starts, :size].tolist(), totals.tolist()):
-                if row[-1]:
-                    phrase = [names[i] for i in row]
-                    yield b" ".join(phrase[:2]).decode(), b" ".join(phrase).decode(), n
+def sorted_runs(rows: np.ndarray, counts: np.ndarray, words: Words, runs: int) -> Iterator[tuple[int, list[str], list[int]]]:
+    """All phrases that begin the ordered sequences, with their counts, as one run for each number below ``runs``.
+
+    The first two words decide about the run.
+    """
+    names, factors = list(words.number), multipliers(2, seed=32)
+    place = mix(words.hashes[rows[:, 0]] * factors[0] + words.hashes[rows[:, 1]] * factors[1]) % np.uint64(runs)
+    alone = mix(words.hashes[rows[:, 0]] * factors[0]) % np.uint64(runs)
+    found = defaultdict(lambda: ([], []))
+    for size in range(1, rows.shape[1] + 1):
+        new = np.append(True, (rows[1:, :size] != rows[:-1, :size]).any(axis=1))[: len(rows)]
+        starts = np.flatnonzero(new)
+        totals = np.add.reduceat(counts, starts) if len(starts) else counts
+        whole = rows[starts, size - 1] > 0
+        starts, totals = starts[whole], totals[whole]
+        for run, row, n in zip((place if size > 1 else alone)[starts].tolist(), rows[starts, :size].tolist(), totals.tolist()):
+            phrases, numbers = found[run]
+            phrases.append(b" ".join([names[i] for i in row]).decode())
+            numbers.append(n)
+    for run, (phrases, numbers) in found.items():
+        order = sorted(range(len(phrases)), key=phrases.__getitem__)
+        yield run, [phrases[i] for i in order], [numbers[i] for i in order]
 
 
 def count_phrases(texts: DataFrame, least: int) -> DataFrame:
@@ -179,17 +206,16 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
     the number of words of its language.
     """
     spark, bits = texts.sparkSession, np.zeros(1 << MAP_BITS - 6, dtype=np.uint64)
+    runs = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def hash_counter(shared, size: int):
         def count(batches):
-            words, held, n = Words(), [], 0
-            for lang, text in read_texts(batches):
-                found = words.read(text)
-                at = lengths(lang, found, words.hashes, shared.value, size - 1, size) == size
-                held.append(phrase_hashes(lang, found, words.hashes, size)[at[: len(found) - size + 1]])
+            held, n = [], 0
+            for lang, pieces in read_texts(batches):
+                word = hash_words(pieces)
+                at = lengths(lang, word, shared.value, size - 1, size) == size
+                held.append(phrase_hashes(lang, word, size)[at[: max(0, len(word) - size + 1)]])
                 n += len(held[-1])
-                if len(words.number) > MOST_WORDS:
-                    words = Words()
                 if n > COUNT_HASHES:
                     yield hash_counts(held)
                     held, n = [], 0
@@ -212,18 +238,19 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
         words, tries, total = Words(), defaultdict(PhraseTrie), Counter()
 
         def hand_over(most: int) -> Iterator[pd.DataFrame]:
-            names = list(words.number)
             for lang, trie in tries.items():
-                run = list(sorted_run(trie, trie.largest(most), names))
-                yield pd.DataFrame(run, columns=["prefix", "phrase", "n"]).assign(lang=lang)
+                full = trie.largest(most)
+                if full:
+                    found = sorted_runs(*trie.take(full), words, runs)
+                    yield pd.DataFrame(found, columns=["run", "phrases", "counts"]).assign(lang=lang)
 
-        for lang, text in read_texts(batches):
+        for lang, pieces in read_texts(batches):
             if len(words.number) > MOST_WORDS:
                 yield from hand_over(0)
                 words = Words()
-            found = words.read(text)
+            found = words.read(pieces)
             total[lang] += int(np.count_nonzero(found))
-            size = lengths(lang, found, words.hashes, shared.value, SIFTED, LONGEST)
+            size = lengths(lang, words.hashes[found], shared.value, SIFTED, LONGEST)
             at = np.flatnonzero(size)
             filled = np.append(found, np.zeros(LONGEST, dtype=found.dtype))
             windows = np.stack([np.where(size[at] > i, filled[at + i], 0) for i in range(LONGEST)], axis=1)
@@ -231,11 +258,16 @@ def count_phrases(texts: DataFrame, least: int) -> DataFrame:
                 tries[lang].add(windows)
             yield from hand_over(MOST_ENTRIES)
         yield from hand_over(0)
-        yield pd.DataFrame([("", "", n, lang) for lang, n in total.items()], columns=["prefix", "phrase", "n", "lang"])
+        yield pd.DataFrame([(-1, [""], [n], lang) for lang, n in total.items()], columns=["run", "phrases", "counts", "lang"])
+
+    def merge(group: pd.DataFrame) -> pd.DataFrame:
+        phrases, counts = (np.concatenate(group[c].to_numpy()) for c in ("phrases", "counts"))
+        total = pd.Series(counts).groupby(phrases).sum()
+        total = total[(total >= least) | (total.index == "")]
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "phrase": total.index, "n": total.to_numpy()})
 
-    runs = texts.mapInPandas(count, "lang string, prefix string, phrase string, n long")
-    merged = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    out = stored(merged.filter((F.col("n") >= least) | (F.col("phrase") == "")).drop("prefix"), "phrases")
+    handed = texts.mapInPandas(count, "lang string, run int, phrases array<string>, counts array<long>")
+    out = stored(handed.groupBy("lang", "run").applyInPandas(merge, "lang string, phrase string, n long"), "phrases")
     shared.destroy()
     return out
 
