@@ -1,130 +1,97 @@
 """Fill training sequences with documents that belong together.
 
-Documents are packed in rounds.  Each round draws seeds from what is left, builds an
-inverted index of them with BM25 weights, whose document frequencies come from the whole
-corpus, and looks every document up in it.  A document joins its closest seed, wherever in
-the corpus that is, and a seed's documents fill its sequences, closest first.  What does not
-fill a whole sequence is dealt again in the next round.  There is one seed for every two
-sequences, so a round packs half of its tokens at least.
-
-The last few million tokens are packed one sequence after another: the document that opens
-it is the seed, and its closest unused neighbours follow.  The one that does not fit is cut,
-and its rest opens the next sequence, so only the last sequence of all has room left.
+A sharded inverted index finds the neighbours.  Documents whose telling words agree go to the
+same shard, wherever in the corpus they stand, and a shard holds about ``SHARD_TOKENS`` tokens,
+so its index fits in any task.  In a shard, the document that opens a sequence is its seed: the
+index ranks all others by BM25, with document frequencies of the whole corpus, and the closest
+unused ones follow until the sequence is full.  The one that does not fit is cut, and its rest
+opens the next sequence.
+
+What a shard has left for its last, unfilled sequence is dealt and packed again with that of the
+other shards, so only the last sequence of all has room left.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.llm.tables import stored
 from tabclass.llm.tokens import encode_text, share_tokenizer, vocabulary_size
 
-#: Tokens that are packed one sequence after another; terms that are looked up at a time, weightiest
-#: first, until a neighbour is found; neighbours fetched at a time.
-LAST_TOKENS, QUERY_TERMS, FETCH = 4_000_000, 24, 48
-#: Seeds in one index, and documents that are looked up at a time.
-INDEX_SEEDS, BATCH_DOCS = 50_000, 1_000
-#: Up to so many rows of positions are sent to all executors, which spares moving the tokens.
-SENT_ROWS = 2_000_000
+#: Tokens of a shard, or this many sequences if that is more.
+SHARD_TOKENS, SHARD_SEQUENCES = 1 << 19, 32
+#: A document goes to its shard by the most frequent of its rarest terms, so many of them, among those that
+#: several documents have, but not more than this share of all.
+TELLING_TERMS, TOO_COMMON = 16, 1 / 20
+#: A term that at least this share of a shard's documents have is kept as a row of all their weights.
+COMMON = 1 / 16
 #: The usual BM25 settings: saturation of repeated terms, and weight of a document's length.
 K1, B = 1.2, 0.75
 
-#: Tokens of a document, from ``start``, that lie together from ``at`` on in the sequences of a seed.
-SPAN = "row long, start long, length long, at long, seed long"
-#: The closest seed of a document; ``level`` falls with every further group of terms that it took.
-MATCH = "row long, start long, length long, level int, score float, seed long"
+PIECE = "row long, start long, doc_tokens long, length long, sequence_id long, offset long, whole boolean, ids binary"
 
 
 def weigh(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Document, term and BM25 weight of every distinct term of each document, by document and term."""
     sizes = np.array([len(d) for d in docs])
-    kind = np.int32 if len(docs) * len(idf) < 1 << 31 else np.int64
-    key = np.concatenate(docs).astype(kind) + np.repeat(np.arange(len(docs), dtype=kind) * kind(len(idf)), sizes)
-    key, times = np.unique(key, return_counts=True)
-    doc, term = np.divmod(key, kind(len(idf)))
-    times = times.astype(np.float32)
+    key = np.concatenate(docs).astype(np.int64) + np.repeat(np.arange(len(docs)) * len(idf), sizes)
+    key.sort()
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    times = np.diff(np.append(starts, len(key))).astype(np.float32)
+    doc, term = np.divmod(key[starts], len(idf))
     damped = (K1 * (1 - B + B * sizes / mean_length)).astype(np.float32)
-    return doc.astype(np.int32), term.astype(np.int32), idf[term] * times * np.float32(K1 + 1) / (times + damped[doc])
-
-
-def weighty_terms(docs: list[np.ndarray], idf: np.ndarray, mean_length: float) -> list[np.ndarray]:
-    """The distinct terms of each document, weightiest first."""
-    doc, term, weight = weigh(docs, idf, mean_length)
-    ends = np.searchsorted(doc, np.arange(len(docs) + 1)).tolist()
-    return [term[a:b][np.argsort(-weight[a:b], kind="stable")] for a, b in zip(ends, ends[1:])]
+    return doc, term, idf[term] * times * np.float32(K1 + 1) / (times + damped[doc])
 
 
 class Index:
-    """Postings of documents by term, each with its BM25 weight."""
+    """An inverted index of documents with the BM25 weight of each posting."""
 
     def __init__(self, docs: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.size = len(docs)
-        parts = []
-        for at in range(0, len(docs), BATCH_DOCS):
-            doc, term, weight = weigh(docs[at: at + BATCH_DOCS], idf, mean_length)
-            parts.append((doc + np.int32(at), term, weight))
-        doc, term, weight = map(np.concatenate, zip(*parts))
+        doc, term, weight = weigh(docs, idf, mean_length)
+        self.terms, self.of_doc = term, np.searchsorted(doc, np.arange(len(docs) + 1))
         order = np.argsort(term, kind="stable")
-        # add.at is fastest with positions of the machine's own width.
-        self.doc, self.weight = doc[order].astype(np.intp), weight[order]
-        self.ends = np.searchsorted(term[order], np.arange(len(idf) + 1))
-
-    def __setstate__(self, state: dict) -> None:
-        # NumPy's fast add.at asks for its own type objects, not for equal ones out of a pickle.
-        self.__dict__.update(state)
-        self.doc, self.weight = self.doc.view(np.intp), self.weight.view(np.float32)
-
-    def scores(self, terms: np.ndarray, unused: np.ndarray | None = None) -> tuple[int, np.ndarray]:
-        """How close each unused document is to the terms, by the first group of them that any shares.
-
-        The number of groups without a hit comes first.
-        """
-        score = np.zeros(self.size, dtype=np.float32)
-        for level, first in enumerate(range(0, len(terms), QUERY_TERMS)):
-            some = terms[first: first + QUERY_TERMS]
-            for a, b in zip(self.ends[some].tolist(), self.ends[some + 1].tolist()):
-                if a < b:
-                    np.add.at(score, self.doc[a:b], self.weight[a:b])
-            if unused is not None:
-                score *= unused
-            if score.any():
-                return level, score
-        return len(terms), score
-
-    def neighbours(self, terms: np.ndarray, unused: np.ndarray) -> np.ndarray:
-        """Unused documents that share one of the terms, best first, ``FETCH`` at most."""
-        _, score = self.scores(terms, unused)
-        best = np.argpartition(-score, FETCH)[:FETCH] if len(score) > FETCH else np.arange(len(score))
-        best = best[score[best] > 0]
-        return best[np.argsort(-score[best], kind="stable")]
-
-
-def fill(docs: list[np.ndarray], index: Index, terms: list[np.ndarray], length: int):
+        self.doc, self.weight, found = doc[order], weight[order], term[order]
+        self.ends = np.searchsorted(found, np.arange(len(idf) + 1))
+        common = np.flatnonzero(np.diff(self.ends) >= max(2, COMMON * len(docs)))
+        self.row = np.full(len(idf), -1)
+        self.row[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(docs)), dtype=np.float32)
+        inside = self.row[found] >= 0
+        self.common[self.row[found[inside]], self.doc[inside]] = self.weight[inside]
+
+    def scores(self, seed: int) -> np.ndarray:
+        """How close each document is to the seed, by all terms of the seed."""
+        terms = self.terms[self.of_doc[seed]: self.of_doc[seed + 1]]
+        row = self.row[terms]
+        rare = terms[row < 0]
+        starts, sizes = self.ends[rare], self.ends[rare + 1] - self.ends[rare]
+        at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        return np.bincount(self.doc[at], self.weight[at], self.size) + self.common[row[row >= 0]].sum(axis=0)
+
+    def closest(self, seed: int) -> np.ndarray:
+        """All documents, the closest first; ties by place."""
+        return np.argsort(-self.scores(seed), kind="stable")
+
+
+def fill(docs: list[np.ndarray], index: Index, length: int) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces (document, start, length, sequence, offset) that hold every token once."""
-    unused = np.ones(len(docs), dtype=bool)
-    next_doc, sequence, room = 0, 0, length
-    near, seed = iter(()), None
-    while True:
-        doc = next((int(d) for d in near if unused[d]), None)
-        if doc is None and seed is not None and room < length:
-            near = iter(index.neighbours(terms[seed], unused))
-            doc = next((int(d) for d in near), None)
-        if doc is None:
-            while next_doc < len(docs) and not unused[next_doc]:
-                next_doc += 1
-            if next_doc == len(docs):
-                return
-            doc = next_doc
-        unused[doc] = False
-        at = 0
+    unused, left = np.ones(len(docs), dtype=bool), len(docs)
+    ranked, seed, sequence, room = iter(range(len(docs))), None, 0, length
+    while left:
+        if seed is not None:
+            ranked, seed = iter(index.closest(seed).tolist()), None
+        doc = next(d for d in ranked if unused[d])
+        unused[doc], left, at = False, left - 1, 0
         while at < len(docs[doc]):
             if room == length:
-                near, seed = iter(()), doc
+                seed = doc
             size = min(room, len(docs[doc]) - at)
             yield doc, at, size, sequence, length - room
             at, room = at + size, room - size
@@ -142,9 +109,11 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
     before the piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (in the
     sequence) and ``ids`` (little-endian 32-bit integers).  No documents, no pieces.
     """
-    shared = share_tokenizer(docs.sparkSession, tokenizer)
+    spark = docs.sparkSession
+    shared = share_tokenizer(spark, tokenizer)
     # Two bytes an id, where the vocabulary allows it, halve what is stored and moved.
     kind = "<u2" if max(end_id, vocabulary_size(tokenizer)) < 1 << 16 else "<u4"
+    width = np.dtype(kind).itemsize
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
@@ -152,107 +121,83 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
             np.append(np.frombuffer(encode_text(shared, t), "<u4"), np.uint32(end_id)).astype(kind).tobytes()
             for t in texts])
 
-    coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids"))
-                   .withColumn("row", F.monotonically_increasing_id()), "tokens")
-    width = np.dtype(kind).itemsize
+    coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids")).withColumn(
+        "row", F.monotonically_increasing_id()), "tokens", compression="zstd")
+    shared.destroy()
     total = coded.agg(F.count("*").alias("docs"), F.sum(F.octet_length("ids")).alias("bytes")).first()
-    count, tokens = total["docs"], (total["bytes"] or 0) // width
     frequency = document_frequencies(coded, kind)
-    idf = np.log1p((count - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
-    known = docs.sparkSession.sparkContext.broadcast((idf, tokens / max(count, 1)))
-
-    left, spans, seeds = coded.select("row", F.lit(0).cast("long").alias("start"), "ids"), [], 0
-    while tokens > max(LAST_TOKENS, 16 * length):
-        wanted = tokens // (2 * length)
-        joined = closest_seeds(left, count, wanted, seeds, known, kind)
-        ranked = Window.partitionBy("seed").orderBy(F.desc("level"), F.desc("score"), "row")
-        placed = joined.withColumns({
-            "at": F.sum("length").over(ranked.rowsBetween(Window.unboundedPreceding, 0)) - F.col("length"),
-            "full": F.expr(f"sum(length) over (partition by seed) div {length} * {length}")})
-        # Tokens of the document that lie in whole sequences.
-        placed = stored(placed.withColumn("fits", F.greatest(F.lit(0), F.least("length", F.col("full") - F.col("at")))), "places")
-        spans.append(placed.filter("fits > 0").select("row", "start", F.col("fits").alias("length"), "at", "seed"))
-        rest = placed.filter("fits < length").select("row", (F.col("start") + F.col("fits")).alias("start"),
-                                                     (F.col("length") - F.col("fits")).alias("length"))
-        total = rest.agg(F.count("*").alias("docs"), F.sum("length").alias("tokens")).first()
-        count, tokens, seeds = total["docs"], total["tokens"] or 0, seeds + count
-        left = with_tokens(coded, rest, count, width).select("row", "start", "ids")
-
-    def pack_last(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("row")
-        ids = [np.frombuffer(x, dtype=kind) for x in group["ids"]]
-        rows, starts = group["row"].to_numpy(), group["start"].to_numpy()
-        return pd.DataFrame([(rows[d], starts[d] + at, size, offset, seeds + sequence)
-                             for d, at, size, sequence, offset in fill(
-                                 ids, Index(ids, *known.value), weighty_terms(ids, *known.value), length)],
-                            columns=["row", "start", "length", "at", "seed"])
-
-    spans.append(left.groupBy().applyInPandas(pack_last, SPAN))
-    # A span reaches over one sequence or several; each gets its piece.
-    pieces = reduce(DataFrame.union, spans).withColumn(
-        "nth", F.explode(F.expr(f"sequence(at div {length}, (at + length - 1) div {length})")))
-    begin = F.greatest("at", F.col("nth") * length)
-    pieces = stored(pieces.select(
-        "row", (F.col("start") + begin - F.col("at")).alias("start"),
-        (F.least(F.col("at") + F.col("length"), (F.col("nth") + 1) * length) - begin).alias("length"),
-        (F.shiftleft("nth", 40) + F.col("seed")).alias("sequence_id"), (begin - F.col("nth") * length).alias("offset")), "pieces")
+    idf = np.log1p((total["docs"] - frequency + 0.5) / (frequency + 0.5)).astype(np.float32)
+    known = spark.sparkContext.broadcast((idf, (total["bytes"] or 0) / width / max(total["docs"], 1)))
+    telling = telling_term(frequency, total["docs"], kind, spark)
+
+    tokens = F.expr(f"cast(octet_length(ids) div {width} as bigint)")
+    left = coded.select("doc", "row", F.lit(0).cast("long").alias("start"), tokens.alias("doc_tokens"), "ids")
+    schema = f"doc {coded.schema['doc'].dataType.simpleString()}, {PIECE}"
+    shard_size, packed, last = max(SHARD_TOKENS, SHARD_SEQUENCES * length), [], False
+    while not last:
+        # Documents lie on a line by their telling term, which is cut into shards; those of one term mix by hash.
+        sizes = left.select(telling(F.col("ids")).alias("term"), tokens.alias("n")).groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+        by_term = np.zeros(len(frequency) + 1)
+        by_term[sizes["term"].to_numpy(dtype=int)] = sizes["n"]
+        last = bool(by_term.sum() <= shard_size)
+        shards = left.withColumn("shard", F.lit(0).cast("long") if last else shard_of(
+            telling(F.col("ids")), F.xxhash64("row", "start"), by_term, shard_size, spark))
+        turn = len(packed) << 58
+
+        def pack_shard(group: pd.DataFrame) -> pd.DataFrame:
+            group = group.sort_values(["row", "start"])
+            ids = [np.frombuffer(x, dtype=kind) for x in group["ids"]]
+            at, start, size, sequence, offset = np.array(list(fill(ids, Index(ids, *known.value), length))).T
+            out = group.iloc[at][["doc", "row", "start", "doc_tokens"]]
+            room = np.bincount(sequence, size)[sequence] < length
+            return out.assign(start=out["start"] + start, length=size, offset=offset, whole=~room | last,
+                              sequence_id=turn + (group["shard"].iloc[0] << 24) + sequence,
+                              ids=[ids[d][a: a + n].tobytes() for d, a, n in zip(at, start, size)])
+
+        pieces = stored(shards.groupBy("shard").applyInPandas(pack_shard, schema), "pieces", compression="zstd")
+        packed.append(pieces.filter("whole"))
+        left = pieces.filter("not whole").select("doc", "row", "start", "doc_tokens", "ids")
 
     @F.pandas_udf("binary")
     def widened(ids: pd.Series) -> pd.Series:
         return pd.Series([np.frombuffer(x, dtype=kind).astype("<u4").tobytes() for x in ids])
 
-    return with_tokens(coded, pieces, pieces.count(), width).select(
+    return reduce(DataFrame.union, packed).select(
         "doc", "start", "length", "doc_tokens", "sequence_id", "offset", widened("ids").alias("ids"))
 
 
-def with_tokens(coded: DataFrame, parts: DataFrame, count: int, width: int) -> DataFrame:
-    """The ``count`` parts (row, start, length) of documents, with ``doc``, ``doc_tokens`` and their own ``ids``."""
-    parts = F.broadcast(parts) if count <= SENT_ROWS else parts
-    return coded.withColumn("doc_tokens", F.expr(f"cast(octet_length(ids) div {width} as bigint)")).join(parts, "row").withColumn(
-        "ids", F.expr(f"substring(ids, cast(start * {width} + 1 as int), cast(length * {width} as int))"))
+def telling_term(frequency: np.ndarray, count: int, kind: str, spark: SparkSession):
+    """A function for the term that a document goes by, as its place in the order of document frequency.
+
+    A document without any term that tells goes by the number of terms.
+    """
+    order = np.argsort(frequency, kind="stable")
+    order = order[(frequency[order] > 1) & (frequency[order] <= max(2, TOO_COMMON * count))]
+    place = np.full(len(frequency), len(frequency), dtype=np.int32)
+    place[order] = np.arange(len(order))
+    places = spark.sparkContext.broadcast(place)
 
+    @F.pandas_udf("int")
+    def telling(rows: pd.Series) -> pd.Series:
+        def pick(ids: bytes) -> int:
+            found = np.unique(places.value[np.frombuffer(ids, dtype=kind)])
+            return found[max(0, min(TELLING_TERMS, len(found) - (found[-1] == len(place))) - 1)]
+        return pd.Series([pick(ids) for ids in rows])
 
-def closest_seeds(left: DataFrame, count: int, wanted: int, first: int, known, kind: str) -> DataFrame:
-    """The closest of about ``wanted`` seeds for each of the ``count`` documents; seeds are numbered from ``first``.
+    return telling
 
-    Seeds are drawn by a hash of their row.  A seed is closest to itself.
-    """
-    drawn = left.filter(F.pmod(F.xxhash64("row", F.lit(first)), F.lit(count)) < wanted)
-    blocks, found = wanted // INDEX_SEEDS + 1, []
-    for block in range(blocks):
-        seeds = drawn.filter(F.pmod(F.hash("row"), F.lit(blocks)) == block).select("row", "ids").toPandas().sort_values("row")
-        if seeds.empty:
-            continue
-        index = Index([np.frombuffer(x, dtype=kind) for x in seeds["ids"]], *known.value)
-        shared = left.sparkSession.sparkContext.broadcast((index, seeds["row"].to_numpy(), first))
-        first += len(seeds)
-
-        def look_up(batches, shared=shared):
-            index, rows, first = shared.value
-            for batch in batches:
-                for at in range(0, len(batch), BATCH_DOCS):
-                    part = batch.iloc[at: at + BATCH_DOCS]
-                    ids = [np.frombuffer(x, dtype=kind) for x in part["ids"]]
-                    own = np.minimum(np.searchsorted(rows, part["row"]), len(rows) - 1)
-                    out = []
-                    for terms, row, seed in zip(weighty_terms(ids, *known.value), part["row"], own):
-                        if rows[seed] == row:
-                            out.append((1, 0.0, first + seed))
-                            continue
-                        level, score = index.scores(terms)
-                        best = int(score.argmax())
-                        out.append((-level, score[best], first + best))
-                    level, score, seed = zip(*out)
-                    yield pd.DataFrame({"row": part["row"].to_numpy(), "start": part["start"].to_numpy(),
-                                        "length": [len(x) for x in ids], "level": level, "score": score, "seed": seed})
-
-        found.append(stored(left.mapInPandas(look_up, MATCH), "matches") if blocks > 1 else left.mapInPandas(look_up, MATCH))
-    if not found:  # none was drawn: try the next hash
-        return closest_seeds(left, count, wanted, first + 1, known, kind)
-    if len(found) == 1:
-        return found[0]
-    best = F.max_by(F.struct("start", "length", "level", "score", "seed"), F.struct("level", "score", "seed"))
-    return reduce(DataFrame.union, found).groupBy("row").agg(best.alias("best")).select("row", "best.*")
+
+def shard_of(term: Column, mark: Column, by_term: np.ndarray, shard_size: int, spark: SparkSession) -> Column:
+    """The shard of a document: tokens of all terms before its own, and a part of its own term's set by ``mark``."""
+    line = spark.sparkContext.broadcast((np.cumsum(by_term) - by_term, by_term))
+
+    @F.pandas_udf("long")
+    def shard(terms: pd.Series, marks: pd.Series) -> pd.Series:
+        before, own = line.value
+        part = (marks.to_numpy().view(np.uint64) >> np.uint64(11)) / (1 << 53)
+        return pd.Series(((before[terms] + part * own[terms]) // shard_size).astype(np.int64))
+
+    return shard(term, mark)
 
 
 def document_frequencies(coded: DataFrame, kind: str) -> np.ndarray:

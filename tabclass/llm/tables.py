@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tabclass.session import scratch_path
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+def stored(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write a DataFrame below the shared checkpoint folder and read it back.
 
     The written table replaces the lineage, so a lost executor costs no recomputation
     and values such as partition numbers stay as they were.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -13,6 +13,7 @@ import hashlib
 import json
 import re
 import unicodedata
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 WORD = re.compile(r"\s*\S+|\s+")
 #: Words in the shared table, and further words that a worker remembers.
 TABLE_WORDS, KEPT_WORDS = 200_000, 300_000
+#: Words that a task counts before it hands over those that repeat.
+COUNTED_WORDS = 1_000_000
 
 #: How the two supported kinds of vocabulary cut a text before pairs are merged.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -149,16 +152,36 @@ def encode_batch(shared: Broadcast, texts: pd.Series) -> pd.Series:
 
 
 def word_table(docs: DataFrame, text_col: str, path: str, size: int = TABLE_WORDS) -> dict[str, bytes]:
-    """Ids of the corpus's ``size`` most frequent words (ties by word), each encoded once."""
-    words = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(r"\s*\S+"), F.lit(0))).alias("word"))
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(size)
+    """Ids of the corpus's ``size`` most frequent words (ties by word), each encoded once.
+
+    Words that no task meets twice are not counted; they are encoded where they occur.
+    """
     shared = share_tokenizer(docs.sparkSession, path)
 
+    def count(batches):
+        met: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                met.update(split_words(shared, text or ""))
+            if len(met) > COUNTED_WORDS:
+                yield repeated_words(met)
+                met.clear()
+        yield repeated_words(met)
+
+    found = docs.select(F.col(text_col).alias("text")).mapInPandas(count, "word string, n long")
+    top = found.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
+
     @F.pandas_udf("binary")
     def ids(part: pd.Series) -> pd.Series:
         return pd.Series(encode_words(shared, part.tolist()))
 
-    return {word: bytes(code) for word, code in top.select("word", ids("word")).toPandas().itertuples(index=False)}
+    table = {word: bytes(code) for word, code in top.select("word", ids("word")).toPandas().itertuples(index=False)}
+    shared.destroy()
+    return table
+
+
+def repeated_words(met: Counter[str]) -> pd.DataFrame:
+    return pd.DataFrame([(word, n) for word, n in met.items() if n > 1], columns=["word", "n"])
 
 
 def encode(docs: DataFrame, path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
