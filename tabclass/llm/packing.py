@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.llm.tables import stored
-from tabclass.llm.tokens import encode_text, share_tokenizer, vocabulary_size
+from tabclass.llm.tokens import encode_texts, share_tokenizer, vocabulary_size
 
 #: Tokens of a shard, or this many sequences if that is more.
 SHARD_TOKENS, SHARD_SEQUENCES = 1 << 19, 32
@@ -118,8 +118,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
         return pd.Series([
-            np.append(np.frombuffer(encode_text(shared, t), "<u4"), np.uint32(end_id)).astype(kind).tobytes()
-            for t in texts])
+            np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)).astype(kind).tobytes() for ids in encode_texts(shared, texts)])
 
     coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids")).withColumn(
         "row", F.monotonically_increasing_id()), "tokens", compression="zstd")

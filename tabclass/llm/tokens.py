@@ -14,6 +14,7 @@ import json
 import re
 import unicodedata
 from collections import Counter
+from itertools import chain, filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +28,8 @@ WORD = re.compile(r"\s*\S+|\s+")
 TABLE_WORDS, KEPT_WORDS = 200_000, 300_000
 #: Words that a task counts before it hands over those that repeat.
 COUNTED_WORDS = 1_000_000
+#: Words of whole texts that are looked up together.
+WORDS_AT_A_TIME = 200_000
 
 #: How the two supported kinds of vocabulary cut a text before pairs are merged.
 BYTE_LEVEL = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -114,29 +117,45 @@ def vocabulary_size(path: str) -> int:
     return Tokenizer.from_file(path).get_vocab_size()
 
 
-def encode_words(shared: Broadcast, words: list[str]) -> list[bytes]:
-    """Ids of each word; what a worker builds or learns stays in its copy of the shared value."""
+def known_words(shared: Broadcast, words: list[str]) -> dict[str, bytes]:
+    """Ids of these words, and of others; what a worker builds or learns stays in its copy of the shared value."""
     state = shared.value
     if "coder" not in state:
         state |= {"coder": WordCoder(state["file"]), "known": dict(state["words"])}
     known = state["known"]
-    new = set(words).difference(known)
+    new = set(filterfalse(known.__contains__, words))
     if new:
         if len(known) + len(new) > len(state["words"]) + KEPT_WORDS:
             known = state["known"] = dict(state["words"])
             new = set(words).difference(known)
         known.update(state["coder"].encode(list(new)))
-    return list(map(known.__getitem__, words))
+    return known
+
+
+def encode_words(shared: Broadcast, words: list[str]) -> list[bytes]:
+    return list(map(known_words(shared, words).__getitem__, words))
 
 
 def split_words(shared: Broadcast, text: str) -> list[str]:
-    encode_words(shared, [])
+    known_words(shared, [])
     return shared.value["coder"].split(text)
 
 
-def encode_text(shared: Broadcast, text: str | None) -> bytes:
-    """Ids of one text; none for a null or empty one."""
-    return b"".join(encode_words(shared, split_words(shared, text or "")))
+def encode_texts(shared: Broadcast, texts: pd.Series) -> list[bytes]:
+    """Ids of each text, none for a null or empty one; the new words of many texts are encoded at once."""
+    out, held, size = [], [], 0
+    for text in texts:
+        held.append(split_words(shared, text or ""))
+        size += len(held[-1])
+        if size > WORDS_AT_A_TIME:
+            out += join_ids(shared, held)
+            held, size = [], 0
+    return out + join_ids(shared, held)
+
+
+def join_ids(shared: Broadcast, texts: list[list[str]]) -> list[bytes]:
+    known = known_words(shared, list(chain.from_iterable(texts)))
+    return [b"".join(map(known.__getitem__, words)) for words in texts]
 
 
 def encode_batch(shared: Broadcast, texts: pd.Series) -> pd.Series:
@@ -147,7 +166,7 @@ def encode_batch(shared: Broadcast, texts: pd.Series) -> pd.Series:
     """
     state = shared.value
     if state.get("batch", (None,))[0] is not texts:
-        state["batch"] = texts, pd.Series([encode_text(shared, t) for t in texts])
+        state["batch"] = texts, pd.Series(encode_texts(shared, texts))
     return state["batch"][1]
 
 
