@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 PASSAGE, PAIRS, CODE, GATE = 512, 512, 24, 12
 #: Features of a passage besides its byte pairs.
 EXTRA = 3
-#: Labelled documents for training at most, and passages of one of them.
-TRAIN_DOCS, TRAIN_PASSAGES = 4000, 32
+#: Labelled documents for training at most.
+TRAIN_DOCS = 4000
 
 
 def passage_features(text: str | None) -> np.ndarray:
@@ -100,18 +100,15 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "quality", max_docs: int = TRAIN_DOCS) -> dict:
     """Fit the model on at most ``max_docs`` labelled documents, chosen by a hash of their id.
 
-    Rows without label, and labels without document, take no part; a text of more than
-    ``TRAIN_PASSAGES`` passages is learned from that many, spread evenly.  Without any
-    labelled document the model is untrained and scores near one half.
+    Rows without label, and labels without document, take no part; the others are learned from
+    with all their passages.  Without any labelled document the model is untrained and scores near one half.
     """
     chosen = (labels.select(F.col(id_col).alias("doc"), F.col(label_col).cast("int").alias("label")).dropna()
               .orderBy(F.xxhash64("doc"), "doc", "label").limit(max_docs))
 
     @F.pandas_udf("binary")
     def features(texts: pd.Series) -> pd.Series:
-        def spread(rows: np.ndarray) -> bytes:
-            return rows[np.linspace(0, len(rows) - 1, min(len(rows), TRAIN_PASSAGES)).astype(int)].astype("<f2").tobytes()
-        return pd.Series([spread(passage_features(t)) for t in texts])
+        return pd.Series([passage_features(t).astype("<f2").tobytes() for t in texts])
 
     known = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text")).join(F.broadcast(chosen), "doc")
     rows = known.select("doc", "label", features("text").alias("x")).toPandas().sort_values(["doc", "label"])
