@@ -74,14 +74,16 @@ def pairwise_moments(batches, features: list[str], centre: list[float]):
     yield pa.RecordBatch.from_pydict(out)
 
 
-def round_significant(d: np.ndarray, digits: int = 9) -> np.ndarray:
-    """Distances rounded to ``digits`` significant digits, so near-equal ones tie."""
-    out = np.array(d, dtype="float64", copy=True)
-    pos = np.isfinite(out) & (out > 0)
-    if pos.any():
-        scale = 10.0 ** (digits - 1 - np.floor(np.log10(out[pos])))
-        out[pos] = np.round(out[pos] * scale) / scale
-    return out
+#: Distances that differ by this share at most are a tie.
+TIE = 1e-9
+
+
+def rank_neighbours(distance: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Positions from the nearest on; a distance within ``TIE`` of the next smaller one ties with it, and ties go by id."""
+    order = np.argsort(distance, kind="stable")
+    near = distance[order]
+    group = np.cumsum(np.append(False, near[1:] > near[:-1] * (1 + TIE)))[: len(near)]
+    return order[np.lexsort((ids[order], group))]
 
 
 def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
@@ -91,8 +93,8 @@ def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.
     Candidates are screened with the fast expansion |q|^2 + |c|^2 - 2 q.c and a generous
     bound on its rounding error, so every candidate that can be among the k nearest
     survives; survivors get their distance from directly summed squared differences
-    (the expansion alone adds noise that reorders ties).  Order is (distance rounded to
-    9 significant digits, candidate id).  With ``exclude_self`` a candidate with the
+    (the expansion alone adds noise that reorders ties).  Order is that of
+    :func:`rank_neighbours`.  With ``exclude_self`` a candidate with the
     query's own id is skipped.  Returns parallel arrays (query id, rank 1..k,
     candidate id, distance).
     """
@@ -130,7 +132,7 @@ def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.
                 continue
             diff = c[idx] - qx[r]
             dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-            order = np.lexsort((c_ids[idx], round_significant(dist)))[:k]
+            order = rank_neighbours(dist, c_ids[idx])[:k]
             n = len(order)
             out_q.append(np.full(n, qi[r], dtype="int64"))
             out_r.append(np.arange(1, n + 1, dtype="int32"))

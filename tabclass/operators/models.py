@@ -19,6 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabclass.operators.exact_tree import ExactTree
 from tabclass.operators.grown_forest import candidate_scores, read_forest
 
 MODEL_NAMES = {
@@ -137,12 +138,14 @@ def logistic_coefficients(model: MLlibModel, spark: SparkSession) -> DataFrame:
 
 def fit_decision_tree(train: DataFrame, features: list[str], label: str = "label",
                       key: str = "module_id", max_depth: int = MAX_TREE_DEPTH,
-                      max_bins: int = 1024, seed: int = 42) -> MLlibModel:
-    """Gini tree grown until leaves are pure (or the depth cap); thresholds from bins."""
+                      max_bins: int = 1024, seed: int = 42) -> ExactTree:
+    """Gini tree grown until its leaves are pure or hold equal rows only."""
     dt = DecisionTreeClassifier(featuresCol="_features", labelCol=label, impurity="gini",
                                 maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1,
-                                minInfoGain=0.0, seed=seed)
-    return MLlibModel(dt.fit(_vectors(_stable(train, key), features)), list(features))
+                                minInfoGain=0.0, seed=seed, leafCol="_leaf")
+    top = dt.fit(_vectors(_stable(train, key), features))
+    return ExactTree(top, list(features), _vectors, scored).finish(
+        train, label, lambda rows: fit_decision_tree(rows, features, label, key, max_depth, max_bins, seed))
 
 
 @dataclass
