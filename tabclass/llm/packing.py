@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabclass.llm.tables import stored
+from tabclass.llm.tables import small_batches, stored
 from tabclass.llm.tokens import encode_texts, share_tokenizer, vocabulary_size
 
 #: Tokens of a shard, or this many sequences if that is more.
@@ -120,8 +120,9 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, id_col: str = "doc_id", t
         return pd.Series([
             np.append(np.frombuffer(ids, "<u4"), np.uint32(end_id)).astype(kind).tobytes() for ids in encode_texts(shared, texts)])
 
-    coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids")).withColumn(
-        "row", F.monotonically_increasing_id()), "tokens", compression="zstd")
+    with small_batches(spark):
+        coded = stored(docs.select(F.col(id_col).alias("doc"), encoded(F.col(text_col)).alias("ids")).withColumn(
+            "row", F.monotonically_increasing_id()), "tokens", compression="zstd")
     shared.destroy()
     total = coded.agg(F.count("*").alias("docs"), F.sum(F.octet_length("ids")).alias("bytes")).first()
     frequency = document_frequencies(coded, kind)
