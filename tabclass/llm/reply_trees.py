@@ -86,9 +86,9 @@ def format_branches(messages: DataFrame, best: int | None = None, learned: str =
         by_score = Window.partitionBy("tree").orderBy(F.desc("score"), "leaf")
         branches = branches.withColumn("rank", F.row_number().over(by_score)).filter(F.col("rank") <= best).drop("rank")
 
-    # Each join doubles how far up from the leaf the messages of a branch are known.
+    # The widest steps come first, so few messages are known until the last joins, each of which halves the gaps.
     path = branches.select("tree", "leaf", "n_turns", "score", F.col("leaf").alias("node"), F.col("n_turns").alias("turn"))
-    for i, way in enumerate(ways[:-1]):
+    for i, way in reversed(list(enumerate(ways[:-1]))):
         both = F.array(F.struct("node", "turn"), F.struct(F.col("up").alias("node"), (F.col("turn") - (1 << i)).alias("turn")))
         path = path.join(way.select("tree", "node", "up"), ["tree", "node"]).select(
             "tree", "leaf", "n_turns", "score", F.inline(both)).filter("node is not null")
