@@ -54,9 +54,10 @@ def follow_replies(messages: DataFrame) -> list[DataFrame]:
     while 1 << (len(tables) - 1) <= most and not way.filter("up is not null").isEmpty():
         above = way.select("tree", F.col("node").alias("up"), F.col("up").alias("next"),
                            F.col("steps").alias("more"), F.col("total").alias("plus"))
-        way = stored(way.join(above, ["tree", "up"], "left").select(
+        # Messages whose way has reached the root are done and stay out of the join.
+        way = stored(way.filter("up is not null").join(above, ["tree", "up"]).select(
             "tree", "node", F.col("next").alias("up"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
-            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")), "replies")
+            (F.col("total") + F.coalesce("plus", F.lit(0.0))).alias("total")).unionByName(way.filter("up is null")), "replies")
         tables.append(way)
     return tables
 
