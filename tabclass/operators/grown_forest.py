@@ -3,6 +3,9 @@
 A depth limit or a smallest node that may still be split only ends a tree earlier, and the
 trees of a forest are independent draws.  So one fully grown forest holds every smaller one:
 its first trees, with each row's path ended where the setting says.
+
+The nodes stay a table.  Blocks of trees meet blocks of rows in grouped tasks, and what the
+trees say about a row is added up by Spark.
 """
 
 from __future__ import annotations
@@ -10,21 +13,27 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.session import scratch_path
 
-#: Rows that walk down all trees at a time.
+#: Rows that walk down all trees of a block at a time.
 WALK_ROWS = 1000
 
+#: Most rows, trees and nodes (unless one tree has more) that meet in one task.
+BLOCK_ROWS, BLOCK_TREES, BLOCK_NODES = 200_000, 25, 2_000_000
+
+#: Shares are added as whole numbers of this unit, so that sums do not depend on their order.
+SHARE_UNITS = 1 << 40
+
 
 class GrownForest:
-    """The nodes of all trees as arrays; a leaf is its own child."""
+    """The nodes of some trees as arrays; a leaf is its own child."""
 
     def __init__(self, nodes: pd.DataFrame):
         nodes = nodes.sort_values(["tree", "id"])
-        sizes = np.bincount(nodes["tree"])
+        self.trees, sizes = np.unique(nodes["tree"], return_counts=True)
         self.roots = np.cumsum(sizes) - sizes
         first = np.repeat(self.roots, sizes)
         own = np.arange(len(nodes))
@@ -46,38 +55,54 @@ class GrownForest:
             at, depth = below, depth + 1
         return self.share[at]
 
-    def scores(self, x: np.ndarray, candidates: list[dict]) -> np.ndarray:
-        """Probability of class 1 for each row and candidate."""
-        out = np.empty((len(x), len(candidates)))
+    def share_sums(self, x: np.ndarray, candidates: list[dict]) -> np.ndarray:
+        """For each row and candidate, the summed shares of those trees that belong to the candidate."""
+        out = np.empty((len(x), len(candidates)), dtype=np.int64)
         for cut in {(c["max_depth"], c["min_samples_split"]) for c in candidates}:
-            shares = self.shares(x, *cut)
+            shares = np.rint(self.shares(x, *cut) * SHARE_UNITS).astype(np.int64)
             for i, c in enumerate(candidates):
                 if (c["max_depth"], c["min_samples_split"]) == cut:
-                    out[:, i] = shares[:, : c["n_estimators"]].mean(axis=1)
+                    out[:, i] = shares[:, self.trees < c["n_estimators"]].sum(axis=1)
         return out
 
 
-def read_forest(model: RandomForestClassificationModel, spark: SparkSession) -> GrownForest:
-    """The nodes of a fitted forest, from its saved form below the checkpoint folder."""
+def forest_nodes(model: RandomForestClassificationModel, spark: SparkSession) -> DataFrame:
+    """The nodes of a fitted forest, as a table below the checkpoint folder."""
     path = scratch_path(spark, "forest")
     model.write().save(path)
-    return GrownForest(spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").selectExpr(
+    return spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*").selectExpr(
         "treeID as tree", "id", "leftChild as left", "rightChild as right", "split.featureIndex as feature",
         "get(split.leftCategoriesOrThreshold, 0) as threshold", "rawCount as rows",
-        "impurityStats[1] / (impurityStats[0] + impurityStats[1]) as share").toPandas())
+        "impurityStats[1] / (impurityStats[0] + impurityStats[1]) as share")
 
 
-def candidate_scores(forest: GrownForest, features: list[str], candidates: list[dict], spark: SparkSession) -> Column:
-    """An array with the score of every candidate (n_estimators, max_depth, min_samples_split).
+def candidate_scores(rows: DataFrame, nodes: DataFrame, features: list[str], candidates: list[dict],
+                     keep: list[str]) -> DataFrame:
+    """The columns ``keep``, which tell rows apart, and ``scores``: the probability of class 1
+    by every candidate (n_estimators, max_depth, min_samples_split).
 
-    The forest travels to the executors as the fitted model itself would.
+    Nodes are sent once for each block of rows, and rows once for each block of trees.
     """
-    shared = spark.sparkContext.broadcast(forest)
-
-    @F.pandas_udf("array<double>")
-    def scores(rows: pd.Series) -> pd.Series:
-        x = np.stack(rows.to_numpy()) if len(rows) else np.empty((0, len(features)))
-        parts = [shared.value.scores(x[i: i + WALK_ROWS], candidates) for i in range(0, len(x), WALK_ROWS)]
-        return pd.Series([row for part in parts for row in part], dtype="object")
-
-    return scores(F.array(*[F.col(f).cast("double") for f in features]))
+    largest = nodes.groupBy("tree").count().agg(F.max("count"), F.max("tree")).first()
+    trees = max(1, min(BLOCK_TREES, BLOCK_NODES // largest[0]))
+    tree_blocks, row_blocks = largest[1] // trees + 1, rows.count() // BLOCK_ROWS + 1
+    block, tasks = ["tree_block", "row_block"], min(tree_blocks * row_blocks, 10_000)
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    values, sums = [f"x_{i}" for i in range(len(features))], [f"sum_{i}" for i in range(len(candidates))]
+    dealt = rows.select(
+        F.struct(*keep).alias("row"), *[F.col(f).cast("double").alias(v) for f, v in zip(features, values)],
+        F.pmod(F.xxhash64(*keep), F.lit(row_blocks)).cast("int").alias("row_block"), every(tree_blocks).alias("tree_block"))
+    shared = nodes.select("*", F.floor(F.col("tree") / trees).cast("int").alias("tree_block"), every(row_blocks).alias("row_block"))
+
+    def walk(part: pd.DataFrame, tree_part: pd.DataFrame) -> pd.DataFrame:
+        if part.empty:
+            return pd.DataFrame(columns=["row", *sums])
+        forest, x = GrownForest(tree_part), part[values].to_numpy()
+        found = np.concatenate([forest.share_sums(x[i: i + WALK_ROWS], candidates) for i in range(0, len(x), WALK_ROWS)])
+        return pd.DataFrame(found, columns=sums).assign(row=part["row"].to_numpy())[["row", *sums]]
+
+    # A set number of partitions keeps adaptive execution from joining these costly tasks.
+    walked = dealt.repartition(tasks, *block).groupBy(*block).cogroup(shared.repartition(tasks, *block).groupBy(*block)).applyInPandas(
+        walk, f"row {dealt.schema['row'].dataType.simpleString()}, " + ", ".join(f"{s} long" for s in sums))
+    means = [F.sum(s) / F.lit(float(SHARE_UNITS * c["n_estimators"])) for s, c in zip(sums, candidates)]
+    return walked.groupBy("row").agg(F.array(*means).alias("scores")).select("row.*", "scores")

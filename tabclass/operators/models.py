@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabclass.operators.exact_tree import ExactTree
-from tabclass.operators.grown_forest import candidate_scores, read_forest
+from tabclass.operators.grown_forest import candidate_scores, forest_nodes
 
 MODEL_NAMES = {
     "rf": "Random Forest", "gnb": "Gaussian Naive Bayes", "lr": "Logistic Regression",
@@ -156,9 +156,8 @@ class CutForest(MLlibModel):
 
     def transform(self, df: DataFrame, key: str = "module_id", label: str = "label") -> DataFrame:
         cut = {"n_estimators": self.model.getNumTrees, "max_depth": None, "min_samples_split": self.min_samples_split}
-        spark = df.sparkSession
-        scores = candidate_scores(read_forest(self.model, spark), self.features, [cut], spark)
-        return scored(df, scores[0], key, label)
+        nodes = forest_nodes(self.model, df.sparkSession)
+        return scored(candidate_scores(df, nodes, self.features, [cut], [key, label]), F.col("scores")[0], key, label)
 
 
 def fit_random_forest(train: DataFrame, features: list[str], label: str = "label",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators import metrics as M
 from tabclass.operators import models as ML
-from tabclass.operators.grown_forest import candidate_scores, read_forest
+from tabclass.operators.grown_forest import candidate_scores, forest_nodes
 from tabclass.operators.neighbors import knn_join as exact_knn
 from tabclass.operators.preprocess import Standardizer, fit_standardizer
 from tabclass.operators.ranking import running_totals
@@ -407,9 +407,9 @@ def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID, k: int = TUNING_
     def fold_scores(fold: int) -> DataFrame:
         grown = ML.fit_random_forest(folded.filter(F.col("fold") != fold), prep.features,
                                      n_trees=max(grid["n_estimators"]), seed=SEED)
-        scores = candidate_scores(read_forest(grown.model, spark), prep.features, cands, spark)
-        return (folded.filter(F.col("fold") == fold)
-                .select("fold", "label", F.posexplode(scores).alias("candidate", "score"))
+        scores = candidate_scores(folded.filter(F.col("fold") == fold), forest_nodes(grown.model, spark),
+                                  prep.features, cands, ["fold", "module_id", "label"])
+        return (scores.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
                 .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:

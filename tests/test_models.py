@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass.operators import models as ML
-from tabclass.operators.grown_forest import GrownForest, candidate_scores, read_forest
+from tabclass.operators import grown_forest
+from tabclass.operators.grown_forest import GrownForest, candidate_scores, forest_nodes
 from tabclass.plans import modelling as MD
 from tabclass.plans.feed import labelled_table
 
@@ -71,13 +72,15 @@ def test_small_grid_ranks_candidates(prep):
     assert rows[0].mean_f1 >= rows[1].mean_f1
 
 
-def test_grown_forest_scores_like_the_model_and_like_shallower_ones(spark, prep):
+def test_grown_forest_scores_like_the_model_and_like_shallower_ones(spark, prep, monkeypatch):
+    monkeypatch.setattr(grown_forest, "BLOCK_TREES", 3)
+    monkeypatch.setattr(grown_forest, "BLOCK_ROWS", 70)
     grown = ML.fit_random_forest(prep.train, prep.features, n_trees=8)
     cuts = [{"n_estimators": 8, "max_depth": None, "min_samples_split": 2},
             {"n_estimators": 8, "max_depth": 0, "min_samples_split": 2},
             {"n_estimators": 8, "max_depth": None, "min_samples_split": 10 ** 9}]
-    scores = candidate_scores(read_forest(grown.model, spark), prep.features, cuts, spark)
-    read = {r.module_id: r.scores for r in prep.test.select("module_id", scores.alias("scores")).collect()}
+    scores = candidate_scores(prep.test, forest_nodes(grown.model, spark), prep.features, cuts, ["module_id"])
+    read = {r.module_id: r.scores for r in scores.collect()}
     own = {r.module_id: r.score for r in grown.transform(prep.test).collect()}
     assert all(read[i][0] == pytest.approx(own[i]) for i in own) and len(read) == len(own)
     # Cut at the root, every row gets the share of defects in the bootstrap samples.
