@@ -6,10 +6,12 @@ feature, applied as literal column expressions so scoring stays inside generated
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +78,7 @@ def fit_standardizer(train: DataFrame, features: list[str]) -> Standardizer:
     return Standardizer(list(features), n_train, fill, scale)
 
 
-class MeanStandardizer(Estimator, HasInputCols):
+class MeanStandardizer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """``pyspark.ml`` estimator form of :func:`fit_standardizer`.
 
     Put it first in a ``Pipeline`` (then ``VectorAssembler`` and a classifier) so that
@@ -93,12 +95,23 @@ class MeanStandardizer(Estimator, HasInputCols):
         return MeanStandardizerModel(fit_standardizer(dataset, self.getInputCols()))
 
 
-class MeanStandardizerModel(Model):
-    """Applies a fitted :class:`Standardizer`; other columns pass through unchanged."""
+class MeanStandardizerModel(Model, DefaultParamsReadable, DefaultParamsWritable):
+    """Applies a fitted :class:`Standardizer`; other columns pass through unchanged.
+
+    The fitted numbers are a parameter, so the model is saved and loaded like any other
+    stage, alone or within a ``PipelineModel``.
+    """
+
+    fitted = Param(Params._dummy(), "fitted", "features with their training counts, fill values and scales")
 
     def __init__(self, standardizer: Standardizer | None = None):
         super().__init__()
-        self.standardizer = standardizer
+        if standardizer is not None:
+            self._set(fitted=asdict(standardizer))
+
+    @property
+    def standardizer(self) -> Standardizer:
+        return Standardizer(**self.getOrDefault(self.fitted))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         std = self.standardizer

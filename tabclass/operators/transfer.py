@@ -12,11 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.operators.metrics import safe_ratio
 
+SAVED = ("group long, n_train long, features array<string>, fill array<double>, scale array<double>, "
+         "log_prior array<double>, mean array<array<double>>, var array<array<double>>")
 TALLY = "source_id long, target_id long, label int, predicted int, n long"
 
 
@@ -79,6 +81,20 @@ def fit_groups(table: DataFrame, features: list[str], group_col: str, label: str
     return models
 
 
+def write_models(spark: SparkSession, models: list[GroupModel], features: list[str], path: str) -> None:
+    """Save models with their filling and scaling, one row for each group."""
+    rows = [(m.group, m.n_train, [features[i] for i in m.kept], m.fill.tolist(), m.scale.tolist(),
+             m.log_prior.tolist(), m.mean.tolist(), m.var.tolist()) for m in models]
+    spark.createDataFrame(rows, SAVED).write.parquet(path)
+
+
+def read_models(spark: SparkSession, features: list[str], path: str) -> list[GroupModel]:
+    """Saved models, for rows whose features stand in the given order."""
+    return [GroupModel(r["group"], r["n_train"], np.array([features.index(f) for f in r["features"]], dtype=int),
+                       *[np.array(r[c]) for c in ("fill", "scale", "log_prior", "mean", "var")])
+            for r in spark.read.schema(SAVED).parquet(path).orderBy("group").collect()]
+
+
 def transfer(table: DataFrame, features: list[str], group_col: str = "system_id", label: str = "label") -> DataFrame:
     """How well each group's model predicts every other group, sources ranked by F1 for each target.
 

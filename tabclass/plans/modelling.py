@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators import metrics as M
 from tabclass.operators import models as ML
+from tabclass.operators.backtest import backtest
 from tabclass.operators.grown_forest import candidate_scores, forest_nodes
 from tabclass.operators.neighbors import knn_join as exact_knn
 from tabclass.operators.preprocess import Standardizer, fit_standardizer
@@ -31,7 +32,7 @@ from tabclass.operators.transfer import transfer
 from tabclass.plans.feed import labelled_table
 from tabclass.session import scratch_path
 from tabclass.sources.arff import convert
-from tabclass.sources.modules import FEATURES
+from tabclass.sources.modules import FEATURES, typed_measurements
 from tabclass.sources.tables import read_table
 
 SEED = 42
@@ -226,6 +227,12 @@ def cross_system_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer(labelled_table(spark, data_dir), FEATURES)
 
 
+def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each month's measurements were predictable from what was known before it."""
+    measured = typed_measurements(read_table(spark, data_dir, "modules"))
+    return backtest(measured, FEATURES, scratch_path(spark, "monthly-models"))
+
+
 # ---------------------------------------------------------------- oversampling
 
 def smote_rows(prep: Prepared) -> DataFrame:

@@ -115,6 +115,11 @@ def labelled_modules(snapshot: DataFrame) -> DataFrame:
             .filter(F.col(LABEL).isNotNull()))
 
 
+def typed_measurements(modules: DataFrame) -> DataFrame:
+    """Every measurement with its times, typed features and label; the label is null where it cannot be read."""
+    return modules.select(KEY, "measured_at", "ingested_at", *typed_features(modules), encode_label(LABEL_SOURCE).alias(LABEL))
+
+
 def module_quarantine(snapshot: DataFrame) -> DataFrame:
     """Snapshot rows without a usable label, with the reason."""
     trimmed = strip_ws(LABEL_SOURCE)
