@@ -7,15 +7,12 @@ another, and one aggregation over these spans holds the numbers of all months' m
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabclass.operators.group_bayes import (GroupModel, class_moments, fit_merged, judge_own_models,
+                                            read_models, write_models)
 from tabclass.operators.metrics import safe_ratio
-from tabclass.operators.transfer import GroupModel, fit_group, read_models, write_models
-
-STATISTICS = {"n": F.count, "mean": F.avg, "var": F.var_pop, "min": F.min, "max": F.max}
 
 
 def month_number(time: Column) -> Column:
@@ -36,31 +33,11 @@ def serving_spans(measured: DataFrame, features: list[str]) -> DataFrame:
 
 
 def fit_months(spans: DataFrame, features: list[str], months: list[int]) -> list[GroupModel]:
-    """Naive Bayes of every month that has training rows of both classes.
-
-    What reaches the driver is one row for each pair of months and class, whatever the rows.
-    """
-    cells = spans.groupBy("since", "until", "label").agg(F.count(F.lit(1)).alias("rows"), *[
-        f(F.col(c)).alias(f"{name}_{i}") for i, c in enumerate(features) for name, f in STATISTICS.items()]).toPandas()
-    values = {name: cells[[f"{name}_{i}" for i in range(len(features))]].to_numpy(dtype=float) for name in STATISTICS}
-    models = []
-    for month in months:
-        serves = (cells["since"] <= month) & ~(cells["until"] <= month)
-        classes = [np.flatnonzero(serves & (cells["label"] == c)) for c in (0, 1)]
-        if not all(len(rows) for rows in classes):
-            continue
-        count, mean, var = (np.zeros((2, len(features))) for _ in range(3))
-        for c, rows in enumerate(classes):
-            n, centre, spread = (np.nan_to_num(values[k][rows]) for k in ("n", "mean", "var"))
-            count[c] = n.sum(axis=0)
-            known = np.maximum(count[c], 1)
-            mean[c] = (n * centre).sum(axis=0) / known
-            var[c] = (n * (spread + (centre - mean[c]) ** 2)).sum(axis=0) / known
-        both = np.concatenate(classes)
-        varies = np.fmin.reduce(values["min"][both]) < np.fmax.reduce(values["max"][both])
-        sizes = np.array([cells["rows"].to_numpy()[rows].sum() for rows in classes], dtype=float)
-        models.append(fit_group(month, sizes, count, mean, var, varies))
-    return models
+    """Naive Bayes of every month that has training rows of both classes."""
+    moments = class_moments(spans, ["since", "until"], features)
+    serving = {m: moments[(moments["since"] <= m) & ~(moments["until"] <= m)] for m in months}
+    models = [fit_merged(month, part, len(features)) for month, part in serving.items()]
+    return [m for m in models if m]
 
 
 def backtest(measured: DataFrame, features: list[str], path: str) -> DataFrame:
@@ -75,22 +52,9 @@ def backtest(measured: DataFrame, features: list[str], path: str) -> DataFrame:
              .select(month_number(F.col("measured_at")).cast("long").alias("month"), "label", *features))
     months = sorted(r[0] for r in measured.select(month_number(F.col("measured_at"))).distinct().collect())
     write_models(spark, fit_months(serving_spans(measured, features), features, months), features, path)
-    models = {m.group: m for m in read_models(spark, features, path)}
-    shared = spark.sparkContext.broadcast(models)
-
-    def tally(batches):
-        for batch in batches:
-            for month, rows in batch.groupby("month"):
-                if month in shared.value:
-                    guess = shared.value[month].predict(rows[features].to_numpy(dtype=float))
-                    found = pd.DataFrame({"month": month, "label": rows["label"].to_numpy(), "predicted": guess})
-                    yield found.groupby(list(found.columns), as_index=False).size().rename(columns={"size": "n"})
-
-    cell = lambda actual, predicted: F.coalesce(F.sum(F.when(
-        (F.col("label") == actual) & (F.col("predicted") == predicted), F.col("n"))), F.lit(0))
-    counts = tests.mapInPandas(tally, "month long, label int, predicted int, n long").groupBy("month").agg(
-        F.sum("n").alias("n_test"), cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"), cell(1, 1).alias("tp"))
-    sizes = spark.createDataFrame([(m.group, m.n_train) for m in models.values()], "month long, n_train long")
+    models = read_models(spark, features, path)
+    counts = judge_own_models(tests, features, "month", models)
+    sizes = spark.createDataFrame([(m.group, m.n_train) for m in models], "month long, n_train long")
     tp, fp, fn = (F.col(c) for c in ("tp", "fp", "fn"))
     first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
     return counts.join(sizes, "month").select(

@@ -1,98 +1,26 @@
 """Naive Bayes fitted on each group of a table and tried on every other group.
 
-One aggregation by group and class gives all models at once: means and variances of the
-filled and scaled features follow from those of the raw values.  The models are a few
-numbers for each group, class and feature; every task applies all of them to its own
-rows and returns only counts.
+The models are a few numbers for each group, class and feature; every task applies all of
+them to its own rows and returns only counts.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tabclass.operators.group_bayes import GroupModel, class_moments, confusion, fit_merged
 from tabclass.operators.metrics import safe_ratio
 
-SAVED = ("group long, n_train long, features array<string>, fill array<double>, scale array<double>, "
-         "log_prior array<double>, mean array<array<double>>, var array<array<double>>")
 TALLY = "source_id long, target_id long, label int, predicted int, n long"
 
 
-@dataclass(frozen=True)
-class GroupModel:
-    """Naive Bayes of one group; class arrays have one row for each class."""
-
-    group: int
-    n_train: int
-    kept: np.ndarray      # positions of the features that vary in the group
-    fill: np.ndarray
-    scale: np.ndarray
-    log_prior: np.ndarray
-    mean: np.ndarray
-    var: np.ndarray
-
-    def predict(self, x: np.ndarray) -> np.ndarray:
-        """1 where class 1 is likelier; compared as logarithms, so tiny densities count too."""
-        x = x[:, self.kept]
-        z = (np.where(np.isnan(x), self.fill, x) - self.fill) / self.scale
-        log_joint = [self.log_prior[c] - 0.5 * (np.log(2 * np.pi * self.var[c])
-                                                + (z - self.mean[c]) ** 2 / self.var[c]).sum(axis=1) for c in (0, 1)]
-        return (log_joint[1] > log_joint[0]).astype(int)
-
-
-def fit_group(group: int, rows: np.ndarray, count: np.ndarray, mean: np.ndarray, var: np.ndarray,
-              varies: np.ndarray, smoothing: float = 1e-9) -> GroupModel:
-    """A model from the rows of each class and the count, mean and variance of its known values.
-
-    Scaled features have variance 1 over both classes, so ``smoothing`` is added as it is.
-    """
-    kept = np.flatnonzero(varies)
-    count, mean, var = (np.nan_to_num(a[:, kept]) for a in (count, mean, var))
-    known, total = count.sum(axis=0), rows.sum()
-    fill = (count * mean).sum(axis=0) / known
-    scale = np.sqrt((count * (var + (mean - fill) ** 2)).sum(axis=0) / total)
-    # Missing values stand at the fill value, which is 0 after scaling.
-    share = count / rows[:, None]
-    centre = share * (mean - fill)
-    spread = share * (var + (mean - fill - centre) ** 2) + (1 - share) * centre ** 2
-    return GroupModel(group, int(total), kept, fill, scale, np.log(rows / total), centre / scale,
-                      spread / scale ** 2 + smoothing)
-
-
 def fit_groups(table: DataFrame, features: list[str], group_col: str, label: str = "label") -> list[GroupModel]:
-    """Models of all groups that have rows of both classes.
-
-    What reaches the driver is one row for each group and class.
-    """
-    stats = table.groupBy(group_col, label).agg(F.count(F.lit(1)).alias("rows"), *[
-        f(F.col(c)).alias(f"{name}_{i}") for i, c in enumerate(features)
-        for name, f in (("n", F.count), ("mean", F.avg), ("var", F.var_pop), ("min", F.min), ("max", F.max))]).toPandas()
-    models = []
-    for group, part in stats.sort_values([group_col, label]).groupby(group_col):
-        if part[label].tolist() == [0, 1]:
-            n, mean, var, low, high = (part[[f"{k}_{i}" for i in range(len(features))]].to_numpy(dtype=float)
-                                       for k in ("n", "mean", "var", "min", "max"))
-            varies = np.fmin(*low) < np.fmax(*high)
-            models.append(fit_group(int(group), part["rows"].to_numpy(dtype=float), n, mean, var, varies))
-    return models
-
-
-def write_models(spark: SparkSession, models: list[GroupModel], features: list[str], path: str) -> None:
-    """Save models with their filling and scaling, one row for each group."""
-    rows = [(m.group, m.n_train, [features[i] for i in m.kept], m.fill.tolist(), m.scale.tolist(),
-             m.log_prior.tolist(), m.mean.tolist(), m.var.tolist()) for m in models]
-    spark.createDataFrame(rows, SAVED).write.parquet(path)
-
-
-def read_models(spark: SparkSession, features: list[str], path: str) -> list[GroupModel]:
-    """Saved models, for rows whose features stand in the given order."""
-    return [GroupModel(r["group"], r["n_train"], np.array([features.index(f) for f in r["features"]], dtype=int),
-                       *[np.array(r[c]) for c in ("fill", "scale", "log_prior", "mean", "var")])
-            for r in spark.read.schema(SAVED).parquet(path).orderBy("group").collect()]
+    """Models of all groups that have rows of both classes."""
+    moments = class_moments(table, [group_col], features, label)
+    models = [fit_merged(int(group), part, len(features)) for group, part in moments.groupby(group_col)]
+    return [m for m in models if m]
 
 
 def transfer(table: DataFrame, features: list[str], group_col: str = "system_id", label: str = "label") -> DataFrame:
@@ -114,11 +42,7 @@ def transfer(table: DataFrame, features: list[str], group_col: str = "system_id"
                 yield found.groupby(list(found.columns), as_index=False).size().rename(columns={"size": "n"})
 
     rows = table.select(F.col(group_col).cast("long").alias(group_col), label, *features)
-    cell = lambda actual, predicted: F.coalesce(F.sum(F.when(
-        (F.col("label") == actual) & (F.col("predicted") == predicted), F.col("n"))), F.lit(0))
-    counts = rows.mapInPandas(tally, TALLY).groupBy("source_id", "target_id").agg(
-        F.sum("n").alias("n_test"), cell(0, 0).alias("tn"), cell(0, 1).alias("fp"), cell(1, 0).alias("fn"),
-        cell(1, 1).alias("tp"))
+    counts = confusion(rows.mapInPandas(tally, TALLY), ["source_id", "target_id"])
     sizes = table.sparkSession.createDataFrame([(m.group, m.n_train) for m in models], "source_id long, n_train long")
     tp, fp, fn = (F.col(c) for c in ("tp", "fp", "fn"))
     best_first = Window.partitionBy("target_id").orderBy(F.desc("f1"), "source_id")

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tabclass.operators import metrics as M
 from tabclass.operators import models as ML
 from tabclass.operators.backtest import backtest
+from tabclass.operators.group_bayes import class_moments, fit_merged, judge_own_models
 from tabclass.operators.grown_forest import candidate_scores, forest_nodes
 from tabclass.operators.neighbors import knn_join as exact_knn
 from tabclass.operators.preprocess import Standardizer, fit_standardizer
@@ -368,8 +369,14 @@ def cv_report(scores: DataFrame) -> DataFrame:
 
 
 def gaussian_nb_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    scores = cross_validated_scores(labelled_table(spark, data_dir), ["gnb"])
-    return fold_f1(scores).select("fold", "tn", "fp", "fn", "tp", "f1")
+    """Naive Bayes of every fold from one aggregation: what the other folds' numbers merge to."""
+    folded = fold_rows(labelled_table(spark, data_dir), k=CV_FOLDS, seed=SEED).checkpoint(eager=True)
+    moments = class_moments(folded, ["fold"], FEATURES)
+    models = [fit_merged(fold, moments[moments["fold"] != fold], len(FEATURES)) for fold in range(CV_FOLDS)]
+    if None in models:
+        raise ValueError("naive Bayes needs rows of both classes outside every fold")
+    counts = judge_own_models(folded, FEATURES, "fold", models)
+    return M.with_binary_metrics(counts).select(F.col("fold").cast("int"), "tn", "fp", "fn", "tp", "f1")
 
 
 def knn_cv(spark: SparkSession, data_dir: str) -> DataFrame:

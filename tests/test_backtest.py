@@ -8,7 +8,8 @@ from pyspark.ml.feature import VectorAssembler
 
 from tabclass.operators.backtest import backtest
 from tabclass.operators.preprocess import MeanStandardizer
-from tabclass.plans.modelling import monthly_backtest
+from tabclass.plans import modelling
+from tabclass.plans.feed import labelled_table
 
 TYPES = "module_id long, measured_at timestamp, ingested_at timestamp, a double, b double, c double, label int"
 
@@ -85,7 +86,7 @@ def test_replay_without_rows_is_empty(spark, tmp_path):
 
 
 def test_every_labelled_measurement_of_a_month_is_predicted(spark, data_root):
-    rows = monthly_backtest(spark, f"{data_root}/odd").collect()
+    rows = modelling.monthly_backtest(spark, f"{data_root}/odd").collect()
     assert rows and all(r.n_test == r.tn + r.fp + r.fn + r.tp and r.month.day == 1 for r in rows)
 
 
@@ -98,3 +99,10 @@ def test_saved_pipeline_scores_the_same(spark, tmp_path):
     loaded = PipelineModel.load(str(tmp_path / "pipeline"))
     assert loaded.stages[0].standardizer == fitted.stages[0].standardizer
     assert loaded.transform(rows).collect() == fitted.transform(rows).collect()
+
+
+def test_merged_folds_give_the_models_of_each_fold_fitted_alone(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    alone = modelling.fold_f1(modelling.cross_validated_scores(labelled_table(spark, data_dir), ["gnb"]))
+    columns = ["fold", "tn", "fp", "fn", "tp", "f1"]
+    assert sorted(modelling.gaussian_nb_cv(spark, data_dir).collect()) == sorted(alone.select(columns).collect())
