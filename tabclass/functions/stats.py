@@ -83,3 +83,14 @@ def significance(p: Column) -> Column:
     """Stars for a p-value: *** below 0.001, ** below 0.01, * below 0.05, else ns."""
     return (F.when(p < 0.001, "***").when(p < 0.01, "**").when(p < 0.05, "*")
             .otherwise("ns"))
+
+
+def fair_split_p(a: int, b: int) -> float:
+    """Probability that a + b tosses of a fair coin split at least as unevenly as a to b."""
+    n, k = a + b, min(a, b)
+    if a == b:
+        return 1.0
+    log_likeliest = math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1) - n * math.log(2)
+    # Each rarer split by its share of the next likelier one; beyond these, nothing is left to add in a double.
+    fewer = np.arange(k, max(0, k - 10 * math.isqrt(n) - 10), -1)
+    return min(1.0, 2 * math.exp(log_likeliest) * (1 + np.cumprod(fewer / (n - fewer + 1)).sum()))

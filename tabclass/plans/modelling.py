@@ -27,6 +27,7 @@ from tabclass.operators.ranking import running_totals
 from tabclass.operators.sampling import split_summary as summarise_split
 from tabclass.operators.sampling import stratified_folds as fold_rows
 from tabclass.operators.sampling import stratified_split as split_rows
+from tabclass.operators.selection import forward_selection, judge_twins
 from tabclass.operators.smote import resample_summary as summarise_resampling
 from tabclass.operators.smote import smote as oversample
 from tabclass.operators.transfer import transfer
@@ -228,6 +229,19 @@ def cross_system_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     return transfer(labelled_table(spark, data_dir), FEATURES)
 
 
+def clean_modules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Verdicts on modules with identical metrics; those that are kept are written as a table of their own."""
+    judged = judge_twins(labelled_table(spark, data_dir), FEATURES).checkpoint(eager=True)
+    kept = judged.filter("verdict = 'kept'").select("module_id", "system_id", *FEATURES, "label")
+    kept.write.parquet(scratch_path(spark, "clean-modules"))
+    return judged.select("module_id", "label", "twin_id", "n_twins", "n_pos", "verdict")
+
+
+def metric_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which few metrics predict the defects of an unseen system as well as all of them."""
+    return forward_selection(labelled_table(spark, data_dir), FEATURES)
+
+
 def monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each month's measurements were predictable from what was known before it."""
     measured = typed_measurements(read_table(spark, data_dir, "modules"))

@@ -9,9 +9,11 @@ many tasks.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabclass.functions.stats import fair_split_p
 from tabclass.operators import metrics as M
 from tabclass.operators.ranking import running_totals
 from tabclass.session import scratch_path
@@ -314,6 +316,38 @@ def inspection_effort(spark: SparkSession, data_dir: str) -> DataFrame:
     return reading_effort(_scores(spark, data_dir), sizes)
 
 
+def duels(scores: DataFrame, runs: DataFrame) -> DataFrame:
+    """Every two models of an experiment and stage on the modules that both scored, for each class.
+
+    A model's latest run with scores counts, and in it a module's latest score.  ``p_value``
+    tells how likely chance alone splits the modules that only one of them got right as
+    unevenly.  Modules are first counted by who got them right, so pairs are made of these few
+    counts and not of modules.
+    """
+    logged = runs.join(scores.select("run_id"), "run_id", "left_semi")
+    latest = logged.groupBy("experiment_id", "stage", "model").agg(
+        F.max_by("run_id", F.struct("started_at", "run_id")).alias("run_id"))
+    verdicts = (scores.join(latest, "run_id").groupBy("experiment_id", "stage", "model", "module_id")
+                .agg(F.max_by(F.struct("label", (F.col("label") == F.col("prediction")).alias("hit")), "score_id").alias("last")))
+    patterns = (verdicts.groupBy("experiment_id", "stage", "module_id", "last.label")
+                .agg(F.array_sort(F.collect_list(F.struct("model", "last.hit"))).alias("models"))
+                .groupBy("experiment_id", "stage", "label", "models").agg(F.count(F.lit(1)).alias("n")))
+    pairs = (patterns.withColumn("a", F.explode("models")).withColumn("b", F.explode("models")).filter("a.model < b.model")
+             .groupBy("experiment_id", "stage", F.col("a.model").alias("model_a"), F.col("b.model").alias("model_b"), "label")
+             .agg(F.sum("n").alias("n"), *[F.coalesce(F.sum(F.when(won, F.col("n"))), F.lit(0)).alias(name) for name, won in (
+                 ("a_only", F.col("a.hit") & ~F.col("b.hit")), ("b_only", F.col("b.hit") & ~F.col("a.hit")))]))
+
+    @F.pandas_udf("double")
+    def p_value(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([fair_split_p(int(x), int(y)) for x, y in zip(a, b)], dtype=float)
+
+    return pairs.withColumn("p_value", p_value("a_only", "b_only"))
+
+
+def model_duels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return duels(_scores(spark, data_dir), read_table(spark, data_dir, "model_runs"))
+
+
 # ---------------------------------------------------------------- log validation
 
 def unknown_run_scores(model_scores: DataFrame, runs: DataFrame) -> DataFrame:
