@@ -28,7 +28,7 @@ from tabclass.operators.sampling import split_summary as summarise_split
 from tabclass.operators.sampling import stratified_folds as fold_rows
 from tabclass.operators.sampling import stratified_split as split_rows
 from tabclass.operators.selection import forward_selection, judge_twins
-from tabclass.operators.smote import resample_summary as summarise_resampling
+from tabclass.operators.smote import expected_summary
 from tabclass.operators.smote import smote as oversample
 from tabclass.operators.transfer import transfer
 from tabclass.plans.feed import labelled_table
@@ -264,7 +264,7 @@ def smote(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return summarise_resampling(smote_rows(_prepared(spark, data_dir)))
+    return expected_summary(_prepared(spark, data_dir).train, k=NEIGHBOURS)
 
 
 def predictions(prep: Prepared, models: list[str] = MODEL_KEYS,

@@ -76,6 +76,12 @@ def evaluations(scores: DataFrame, runs: DataFrame) -> DataFrame:
                     "accuracy", "precision", "recall", "f1", "auc", "rmse"))
 
 
+def stage_metrics(scores: DataFrame, runs: DataFrame, stages: list[str]) -> DataFrame:
+    """Counts and metrics of the predictions of every run in these stages, without the ROC area and its sorting."""
+    info = runs.filter(F.col("stage").isin(*stages)).select("run_id", "experiment_id", "model", "stage")
+    return M.binary_metrics(scores.join(info, "run_id", "left_semi"), ["run_id"]).join(info, "run_id")
+
+
 def evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts, six metrics, model, stage and experiment of every logged run."""
     return evaluations(_scores(spark, data_dir), read_table(spark, data_dir, "model_runs"))
@@ -91,7 +97,8 @@ def holdout_leaderboard(evals: DataFrame) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return holdout_leaderboard(evaluate(spark, data_dir))
+    runs = read_table(spark, data_dir, "model_runs").filter(F.col("stage").isin(*HOLDOUT_STAGES))
+    return holdout_leaderboard(evaluations(_scores(spark, data_dir).join(runs, "run_id", "left_semi"), runs))
 
 
 def compare_stages(evals: DataFrame, runs: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def compare_stages(evals: DataFrame, runs: DataFrame) -> DataFrame:
 
 def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "model_runs")
-    return compare_stages(evaluations(_scores(spark, data_dir), runs), runs)
+    return compare_stages(stage_metrics(_scores(spark, data_dir), runs, HOLDOUT_STAGES), runs)
 
 
 def module_systems(modules: DataFrame) -> DataFrame:
@@ -407,7 +414,8 @@ def overview(runs: DataFrame, scores: DataFrame, systems: DataFrame) -> DataFram
                   .groupBy("experiment_id")
                   .agg(F.count(F.lit(1)).alias("n_modules"),
                        (F.lit(100.0) * F.avg(F.col("label").cast("double"))).alias("pct_pos")))
-    board = holdout_leaderboard(evaluations(scores, runs)).filter(F.col("rank") == 1)
+    board = M.rank_models(stage_metrics(scores, runs, HOLDOUT_STAGES), ["experiment_id", "stage"],
+                          extra_order=[F.col("run_id")]).filter(F.col("rank") == 1)
     best_base = board.filter(F.col("stage") == "baseline").select(
         "experiment_id", F.col("model").alias("best_baseline"), F.col("f1").alias("best_baseline_f1"))
     best_smote = board.filter(F.col("stage") == "smote").select(

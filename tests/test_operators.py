@@ -14,7 +14,7 @@ from tabclass.operators.models import fit_gaussian_nb, fit_logistic_regression,
 from tabclass.operators.neighbors import knn_join
 from tabclass.operators.preprocess import fit_standardizer
 from tabclass.operators.sampling import split_quotas, stratified_folds, stratified_split
-from tabclass.operators.smote import resample_summary, smote
+from tabclass.operators.smote import expected_summary, resample_summary, smote
 
 EDGE_FEATURES = ["loc", "vg", "sparse", "const"]
 
@@ -252,6 +252,7 @@ def test_smote_on_line(line):
         assert 0 <= r.x <= 5 and r.y == pytest.approx(2 * r.x) and r.module_id < 0 and r.label == 1
     s = by(resample_summary(out), "label")
     assert s[1]["n_after"] == 14 and s[0]["n_synthetic"] == 0
+    assert sorted(expected_summary(line).collect()) == sorted(resample_summary(out).collect())
     with pytest.raises(ValueError):
         smote(line.filter("module_id != 0"), ["x", "y"], k=5)
 
