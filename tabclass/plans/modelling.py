@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tabclass.operators import metrics as M
 from tabclass.operators import models as ML
 from tabclass.operators.backtest import backtest
+from tabclass.operators.drift import drift
 from tabclass.operators.group_bayes import class_moments, fit_merged, judge_own_models
 from tabclass.operators.grown_forest import candidate_scores, forest_nodes
 from tabclass.operators.neighbors import knn_join as exact_knn
@@ -224,6 +225,12 @@ def score_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_records(labelled_table(spark, data_dir), convert(read_table(spark, data_dir, "arff_lines")))
 
 
+def export_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of each delivered export whose values no longer look like the modelling table's."""
+    exports = convert(read_table(spark, data_dir, "arff_lines")).checkpoint(eager=True)
+    return drift(exports, labelled_table(spark, data_dir), FEATURES)
+
+
 def cross_system_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which systems' histories predict the defects of a system that has no labels yet."""
     return transfer(labelled_table(spark, data_dir), FEATURES)
