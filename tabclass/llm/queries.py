@@ -100,7 +100,8 @@ def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_piece_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and word pieces of every document, by greedy longest match."""
     pieces = piece_counts.byte_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    return piece_counts.count_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), pieces).drop("text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return piece_counts.count_pieces(docs, pieces, end=piece_counts.WORD_CLOSED).drop("text")
 
 
 def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
