@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from tabclass.operators.smote import expected_summary
 from tabclass.operators.smote import smote as oversample
 from tabclass.operators.transfer import transfer
 from tabclass.plans.feed import labelled_table
+from tabclass.plans.steps import Steps, steps_for
 from tabclass.session import scratch_path
 from tabclass.sources.arff import convert
 from tabclass.sources.modules import FEATURES, typed_measurements
@@ -275,27 +276,29 @@ def resample_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predictions(prep: Prepared, models: list[str] = MODEL_KEYS,
-                forest: dict | None = None) -> DataFrame:
+                forest: dict | None = None, steps: Steps | None = None) -> DataFrame:
     """Test-row scores of every model, fitted on the training rows ('baseline') and on
     the oversampled training rows ('smote'); the test rows are never oversampled.
-    ``forest`` (n_trees, max_depth, min_samples_split) sets the forest in both stages."""
-    resampled = smote_rows(prep).checkpoint(eager=True)
-    trains = {"baseline": prep.train, "smote": resampled}
+    ``forest`` (n_trees, max_depth, min_samples_split) sets the forest in both stages.
+    Models whose scores are among the finished ``steps`` are not fitted again."""
+    steps = steps or new_steps(prep.scaled)
+    trains = {"baseline": prep.train, "smote": steps.keep("oversampled", lambda: smote_rows(prep))}
 
-    def one(task: tuple[str, str]) -> DataFrame:
-        stage, name = task
+    def score(stage: str, name: str) -> DataFrame:
         extra = (forest or {}) if name == "rf" else {}
         scored = fit_model(name, trains[stage], prep.features, **extra).transform(prep.test)
         return scored.select(F.lit(stage).alias("stage"), F.lit(ML.MODEL_NAMES[name]).alias("model"),
-                             "module_id", "label", "score", "prediction").checkpoint(eager=True)
+                             "module_id", "label", "score", "prediction")
 
     tasks = [(stage, name) for stage in trains for name in models]
     with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(one, tasks))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        parts = pool.map(lambda task: steps.keep("-".join(task), partial(score, *task)), tasks)
+        return reduce(DataFrame.unionByName, parts)
+
+
+def new_steps(table: DataFrame) -> Steps:
+    """Steps of a job that starts afresh."""
+    return Steps(table.sparkSession, scratch_path(table.sparkSession, "steps"))
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,34 +348,33 @@ def smote_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validated_scores(table: DataFrame, models: list[str], k: int = CV_FOLDS,
                            seed: int = SEED, purpose: str = "fold",
-                           parallelism: int = CV_FOLDS) -> DataFrame:
+                           parallelism: int = CV_FOLDS, steps: Steps | None = None) -> DataFrame:
     """Out-of-fold scores: for each fold, preprocessing and model are fitted on the other
     folds only, then the fold is scored.  Rows (model, fold, module_id, label, score,
     prediction).  Folds are fitted a few at a time; each is scored at once, so that no
-    plan holds many models."""
+    plan holds many models.  What is among the finished ``steps`` is not fitted again."""
+    steps = steps or new_steps(table)
     folded = fold_rows(table, k=k, seed=seed, purpose=purpose).checkpoint(eager=True)
 
     def one_fold(fold: int) -> list[DataFrame]:
-        train_raw = folded.filter(F.col("fold") != fold)
-        valid_raw = folded.filter(F.col("fold") == fold)
-        std = fit_standardizer(train_raw, FEATURES)
-        keep = ["module_id", "label"]
-        train = std.transform(train_raw, keep=keep).checkpoint(eager=True)
-        valid = std.transform(valid_raw, keep=keep)
-        out = []
-        for name in models:
-            scored = fit_model(name, train, std.kept).transform(valid)
-            out.append(scored.select(F.lit(ML.MODEL_NAMES[name]).alias("model"),
-                                     F.lit(fold).alias("fold"), "module_id", "label",
-                                     "score", "prediction").checkpoint(eager=True))
-        return out
+        @cache
+        def scaled() -> tuple[DataFrame, DataFrame, list[str]]:
+            train = folded.filter(F.col("fold") != fold)
+            std = fit_standardizer(train, FEATURES)
+            train, valid = (std.transform(rows, keep=["module_id", "label"])
+                            for rows in (train, folded.filter(F.col("fold") == fold)))
+            return train.checkpoint(eager=True), valid, std.kept
+
+        def score(name: str) -> DataFrame:
+            train, valid, features = scaled()
+            return fit_model(name, train, features).transform(valid).select(
+                F.lit(ML.MODEL_NAMES[name]).alias("model"), F.lit(fold).alias("fold"),
+                "module_id", "label", "score", "prediction")
+
+        return [steps.keep(f"{purpose}-{fold}-{name}", partial(score, name)) for name in models]
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = [p for fold_parts in pool.map(one_fold, range(k)) for p in fold_parts]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        return reduce(DataFrame.unionByName, (part for parts in pool.map(one_fold, range(k)) for part in parts))
 
 
 def fold_f1(scores: DataFrame) -> DataFrame:
@@ -428,28 +430,30 @@ def forest_candidates(grid: dict = FOREST_GRID) -> list[dict]:
 
 
 def grid_search_table(prep: Prepared, grid: dict = FOREST_GRID, k: int = TUNING_FOLDS,
-                      parallelism: int = 5) -> tuple[DataFrame, dict]:
+                      parallelism: int = 5, steps: Steps | None = None) -> tuple[DataFrame, dict]:
     """Mean and population std of fold F1 per forest candidate on the tuning folds of the
     training rows; returns the ranked table (ties to the earlier candidate) and the best.
 
     Each fold fits one fully grown forest with the grid's largest tree count, and every
-    candidate is scored as a part of it.  A few folds are fitted at once.
+    candidate is scored as a part of it.  A few folds are fitted at once; those among the
+    finished ``steps`` are not fitted again.
     """
-    spark = prep.scaled.sparkSession
+    spark, steps = prep.scaled.sparkSession, steps or new_steps(prep.scaled)
     folded = tuning_fold_rows(prep).checkpoint(eager=True)
     cands = forest_candidates(grid)
 
-    def fold_scores(fold: int) -> DataFrame:
+    def fold_metrics(fold: int) -> DataFrame:
         grown = ML.fit_random_forest(folded.filter(F.col("fold") != fold), prep.features,
                                      n_trees=max(grid["n_estimators"]), seed=SEED)
         scores = candidate_scores(folded.filter(F.col("fold") == fold), forest_nodes(grown.model, spark),
                                   prep.features, cands, ["fold", "module_id", "label"])
-        return (scores.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
-                .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
+        judged = (scores.select("fold", "label", F.posexplode("scores").alias("candidate", "score"))
+                  .withColumn("prediction", (F.col("score") > 0.5).cast("int")))
+        return M.binary_metrics(judged, ["candidate", "fold"])
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        scored = reduce(DataFrame.unionByName, pool.map(fold_scores, range(k)))
-    per_fold = M.binary_metrics(scored, ["candidate", "fold"])
+        per_fold = reduce(DataFrame.unionByName, pool.map(
+            lambda fold: steps.keep(f"tuning-{fold}", partial(fold_metrics, fold)), range(k)))
     means = per_fold.groupBy("candidate").agg(
         F.avg("f1").alias("mean_f1"), F.stddev_pop("f1").alias("std_f1")).collect()
     order = sorted(means, key=lambda r: (-r["mean_f1"], r["candidate"]))
@@ -508,20 +512,22 @@ def naive_bayes_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
                                                 "precision", "recall", "f1", "auc", "rmse")
 
 
-def experiment_report(table: DataFrame, grid: dict = FOREST_GRID) -> DataFrame:
+def experiment_report(table: DataFrame, grid: dict = FOREST_GRID, steps: Steps | None = None) -> DataFrame:
     """The whole modelling job on one modelling table, as one row per model.
 
     Cross-validates all five models on the whole table (preprocessing refitted per
     fold), splits, learns train-only preprocessing, tunes the forest on the training
     rows' folds, fits the five models (the forest with the tuned settings) before and
-    after oversampling, scores the untouched test rows and compares the stages.
+    after oversampling, scores the untouched test rows and compares the stages.  With the
+    ``steps`` of a run that was stopped, only the missing folds and models are fitted.
     """
-    cv = cv_report(cross_validated_scores(table, MODEL_KEYS).checkpoint(eager=True))
+    steps = steps or new_steps(table)
+    cv = cv_report(cross_validated_scores(table, MODEL_KEYS, steps=steps))
     prep = prepare(table)
-    _, best = grid_search_table(prep, grid)
+    _, best = grid_search_table(prep, grid, steps=steps)
     forest = {"n_trees": best["n_estimators"], "max_depth": best["max_depth"],
               "min_samples_split": best["min_samples_split"]}
-    board = leaderboard_from(predictions(prep, forest=forest).checkpoint(eager=True))
+    board = leaderboard_from(predictions(prep, forest=forest, steps=steps))
     base = board.filter(F.col("stage") == "baseline").select(
         "model", F.col("rank").alias("holdout_rank"), F.col("f1").alias("f1_before"),
         F.col("recall").alias("recall_before"), F.col("auc").alias("auc_before"))
@@ -541,4 +547,6 @@ def experiment_report(table: DataFrame, grid: dict = FOREST_GRID) -> DataFrame:
 
 
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return experiment_report(labelled_table(spark, data_dir))
+    """The whole modelling job; after a stop, the same job on the same rows goes on where it was."""
+    table = labelled_table(spark, data_dir)
+    return experiment_report(table, steps=steps_for(table, "experiment", FOREST_GRID, SEED))
