@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.parsing import encode_label
 from tabclass.operators import profile as P
+from tabclass.operators.wide_profile import feature_summary
 from tabclass.plans.feed import labelled, labelled_table, labels
 from tabclass.session import scratch_path
 from tabclass.sources.modules import FEATURES
@@ -106,15 +107,7 @@ def label_correlation_by_system(spark: SparkSession, data_dir: str) -> DataFrame
 
 def eda_summary(table: DataFrame) -> DataFrame:
     """One row per feature: missing count, statistics, outliers and label correlation."""
-    long = P.melt(table, FEATURES, ["module_id"])
-    missing = long.groupBy("feature").agg(F.count_if(F.col("value").isNull()).alias("n_missing"))
-    desc = P.describe(table, FEATURES)
-    out = P.iqr_outliers(table, FEATURES).select(
-        "feature", "n_outliers", F.col("pct").alias("pct_outliers"))
-    corr = P.label_correlation(table, FEATURES).select("feature", "r", "p_value", "significance")
-    return (missing.join(desc, "feature").join(out, "feature").join(corr, "feature")
-            .select("feature", "n_missing", "n", "mean", "std", "min", "q1", "median", "q3",
-                    "max", "n_outliers", "pct_outliers", "r", "p_value", "significance"))
+    return feature_summary(table, FEATURES)
 
 
 def write_eda_reports(table: DataFrame, out_dir: str) -> dict[str, str]:
