@@ -78,67 +78,93 @@ def pairwise_moments(batches, features: list[str], centre: list[float]):
 TIE = 1e-9
 
 
+def nearest_by_row(rows: np.ndarray, distance: np.ndarray, ids: np.ndarray, k: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the ``k`` nearest of each row, from the nearest on, and their ranks from 0; a distance
+    within ``TIE`` of the next smaller one ties with it, and ties go by id."""
+    order = np.lexsort((distance, rows))
+    near, own = distance[order], rows[order]
+    new = own[1:] != own[:-1]
+    group = np.cumsum(np.append(False, new | (near[1:] > near[:-1] * (1 + TIE))))[: len(near)]
+    order = order[np.lexsort((ids[order], group))]
+    first = np.flatnonzero(np.append(True, new))[: len(near)]
+    rank = np.arange(len(near)) - np.repeat(first, np.diff(np.append(first, len(near))))
+    kept = slice(None) if k is None else rank < k
+    return order[kept], rank[kept]
+
+
 def rank_neighbours(distance: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Positions from the nearest on; a distance within ``TIE`` of the next smaller one ties with it, and ties go by id."""
-    order = np.argsort(distance, kind="stable")
-    near = distance[order]
-    group = np.cumsum(np.append(False, near[1:] > near[:-1] * (1 + TIE)))[: len(near)]
-    return order[np.lexsort((ids[order], group))]
+    """Positions from the nearest on, as :func:`nearest_by_row` orders them."""
+    return nearest_by_row(np.zeros(len(ids), dtype="int64"), distance, ids)[0]
+
+
+def in_boxes(x: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """An order in which near rows stand together, and where each box of at most ``size`` rows starts."""
+    boxes, todo = [], [np.arange(len(x))]
+    while todo:
+        rows = todo.pop()
+        if len(rows) <= size:
+            boxes.append(rows)
+            continue
+        values = x[rows, x[rows].std(axis=0).argmax()]
+        cut = np.argpartition(values, len(rows) // 2)
+        todo += [rows[cut[: len(rows) // 2]], rows[cut[len(rows) // 2:]]]
+    return np.concatenate(boxes), np.cumsum([0, *map(len, boxes[:-1])])
 
 
-def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray,
-                     k: int, exclude_self: bool = False, cells: int = 1 << 22):
+#: Rows of a box of candidates, and most queries that look for their neighbours together.
+BOX_ROWS, TOGETHER = 256, 64
+
+
+def nearest_in_block(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray, k: int,
+                     exclude_self: bool = False, cells: int = 1 << 22, reach: np.ndarray | None = None):
     """Exact k nearest candidates of every query row within one block pair.
 
-    Candidates are screened with the fast expansion |q|^2 + |c|^2 - 2 q.c and a generous
-    bound on its rounding error, so every candidate that can be among the k nearest
-    survives; survivors get their distance from directly summed squared differences
-    (the expansion alone adds noise that reorders ties).  Order is that of
-    :func:`rank_neighbours`.  With ``exclude_self`` a candidate with the
+    Candidates lie in boxes.  The nearest box of a few queries that are close together tells
+    how far their neighbours are at most, or ``reach`` does, and only boxes within that distance are
+    searched.  There, candidates are screened with the fast expansion |q|^2 + |c|^2 - 2 q.c
+    and a generous bound on its rounding error; survivors get their distance from directly
+    summed squared differences (the expansion alone adds noise that reorders ties).  Order is that of
+    :func:`nearest_by_row`.  With ``exclude_self`` a candidate with the
     query's own id is skipped.  Returns parallel arrays (query id, rank 1..k,
     candidate id, distance).
     """
-    empty = (np.array([], "int64"), np.array([], "int32"), np.array([], "int64"),
-             np.array([], "float64"))
+    found = [(np.array([], "int64"), np.array([], "int32"), np.array([], "int64"), np.array([], "float64"))]
     if len(q_ids) == 0 or len(c_ids) == 0:
-        return empty
+        return found[0]
+    order, first = in_boxes(c, BOX_ROWS)
+    c, c_ids, sizes = c[order], c_ids[order], np.diff(np.append(first, len(c)))
+    low, high = np.minimum.reduceat(c, first, axis=0), np.maximum.reduceat(c, first, axis=0)
     cn = np.einsum("ij,ij->i", c, c)
-    c_chunk = min(len(c_ids), max(k + 1, cells // 64))
-    q_chunk = max(1, cells // c_chunk)
-    out_q, out_r, out_c, out_d = [], [], [], []
-    for s in range(0, len(q_ids), q_chunk):
-        qi, qx = q_ids[s:s + q_chunk], q[s:s + q_chunk]
-        qn = np.einsum("ij,ij->i", qx, qx)
-        kept_idx, kept_d2 = [[] for _ in qi], [[] for _ in qi]
-        for t in range(0, len(c_ids), c_chunk):
-            cx, cnn = c[t:t + c_chunk], cn[t:t + c_chunk]
-            d2 = qn[:, None] + cnn[None, :] - 2.0 * (qx @ cx.T)
-            err = 1e-9 * (qn[:, None] + cnn[None, :]) + 1e-300
-            if exclude_self:
-                d2 = np.where(qi[:, None] == c_ids[t:t + c_chunk][None, :], np.inf, d2)
-            m = min(k, d2.shape[1])
-            kth = np.partition(d2, m - 1, axis=1)[:, m - 1]
-            limit = (kth + 2.0 * err.max(axis=1)) * (1.0 + 1e-7)
-            keep = (d2 - err) <= limit[:, None]
-            rows, cols = np.nonzero(keep)
-            for r, col in zip(rows, cols):
-                kept_idx[r].append(t + col)
-                kept_d2[r].append(d2[r, col])
-        for r in range(len(qi)):
-            idx = np.asarray(kept_idx[r], dtype="int64")
-            if exclude_self and len(idx):
-                idx = idx[c_ids[idx] != qi[r]]
-            if len(idx) == 0:
-                continue
-            diff = c[idx] - qx[r]
-            dist = np.sqrt(np.einsum("ij,ij->i", diff, diff))
-            order = rank_neighbours(dist, c_ids[idx])[:k]
-            n = len(order)
-            out_q.append(np.full(n, qi[r], dtype="int64"))
-            out_r.append(np.arange(1, n + 1, dtype="int32"))
-            out_c.append(c_ids[idx][order])
-            out_d.append(dist[order])
-    if not out_q:
-        return empty
-    return (np.concatenate(out_q), np.concatenate(out_r), np.concatenate(out_c),
-            np.concatenate(out_d))
+    most = np.full(len(q), np.inf) if reach is None else reach
+    q_order, q_first = in_boxes(q, max(1, min(TOGETHER, cells // len(c))))
+
+    def squares(rows: np.ndarray, near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances of some queries and candidates, and how far rounding may put them off."""
+        size = np.einsum("ij,ij->i", q[rows], q[rows])[:, None] + cn[near]
+        d2 = size - 2.0 * (q[rows] @ c[near].T)
+        if exclude_self:
+            d2[q_ids[rows][:, None] == c_ids[near]] = np.inf
+        return d2, 1e-9 * size.max(axis=1, keepdims=True) + 1e-300
+
+    for rows in np.split(q_order, q_first[1:]):
+        x = q[rows]
+        gap = np.maximum(np.maximum(low - x.max(axis=0), x.min(axis=0) - high), 0)
+        apart = np.einsum("ij,ij->i", gap, gap)
+        middle = np.maximum(np.maximum(low - x.mean(axis=0), x.mean(axis=0) - high), 0)
+        home = np.lexsort((np.einsum("ij,ij->i", middle, middle), apart))[0]
+        d2, err = squares(rows, np.arange(first[home], first[home] + sizes[home]))
+        limit = most[rows, None] ** 2 * (1 + 1e-7)
+        if d2.shape[1] >= k:
+            limit = np.minimum(limit, (np.partition(d2, k - 1, axis=1)[:, k - 1: k] + 2 * err) * (1 + 1e-7))
+        near = np.flatnonzero(np.repeat(apart <= limit.max() * (1 + 1e-7), sizes))
+        if len(near) == 0:
+            continue
+        d2, err = squares(rows, near)
+        row, col = np.nonzero((d2 - err <= limit) & (d2 < np.inf))
+        col, distance = near[col], np.empty(len(row))
+        for s in range(0, len(row), 1 << 18):
+            diff = c[col[s: s + (1 << 18)]] - x[row[s: s + (1 << 18)]]
+            distance[s: s + (1 << 18)] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+        best, rank = nearest_by_row(row, distance, c_ids[col], k)
+        found.append((q_ids[rows[row[best]]], (rank + 1).astype("int32"), c_ids[col[best]], distance[best]))
+    return tuple(np.concatenate(part) for part in zip(*found))
