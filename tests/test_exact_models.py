@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabclass.functions.matrix import rank_neighbours
+from tabclass.functions.matrix import nearest_in_block, rank_neighbours
 from tabclass.operators import exact_tree
 from tabclass.operators import models as ML
 from tabclass.operators.neighbors import Cells, knn_join
@@ -74,3 +74,22 @@ def test_oversampling_needs_both_classes(spark):
     df = spark.createDataFrame([(i, float(i), 1) for i in range(8)], "module_id long, a double, label int")
     with pytest.raises(ValueError, match="minority"):
         smote(df, ["a"])
+
+
+def test_many_candidates_do_not_pass_through_the_driver(spark, monkeypatch):
+    table = spark.range(40_000).select(F.col("id").alias("module_id"), *[
+        (F.col("id") * (i + 1) % 1009).cast("double").alias(f"f{i}") for i in range(16)])
+    collected, plain = [], type(table).toArrow
+    monkeypatch.setattr(type(table), "toArrow", lambda df: collected.append(plain(df)) or collected[-1])
+    found = knn_join(table.filter("module_id < 50"), table, [f"f{i}" for i in range(16)]).filter("rank = 1").collect()
+    assert all(r.distance == 0 for r in found) and len(found) == 50
+    assert sum(rows.num_rows for rows in collected) < 100
+
+
+def test_neighbours_beyond_the_reach_are_left_out():
+    rng = np.random.default_rng(8)
+    x, ids = rng.normal(size=(3000, 3)), np.arange(3000)
+    apart = np.linalg.norm(x[:200, None] - x, axis=2)
+    query, rank, near, distance = nearest_in_block(ids[:200], x[:200], ids, x, 5, reach=np.full(200, 0.2))
+    want = [(i, r + 1, j) for i in range(200) for r, j in enumerate(rank_neighbours(apart[i], ids)[:5]) if apart[i, j] <= 0.2]
+    assert sorted(zip(query.tolist(), rank.tolist(), near.tolist())) == want and distance.max() <= 0.2
