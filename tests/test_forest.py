@@ -1,6 +1,7 @@
 """The forest that Spark grows, on rows made up for the tests."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +40,12 @@ def test_decision_tree_leaves_the_lower_levels_to_single_tasks(ruled):
     tree = ML.fit_decision_tree(ruled, ["c", "d"])
     assert tree.top.depth <= 3
     assert tree.transform(ruled).filter("score != label").count() == 0
+
+
+@pytest.mark.parametrize("nodes", [3, 5_000, 2_000_000])
+def test_few_and_many_nodes_are_counted_alike(nodes):
+    rng = np.random.default_rng(6)
+    node, value, draws, one = (np.sort(rng.integers(0, nodes, 9000)), *(rng.integers(low, high, 9000) for low, high in ((0, 64), (1, 12), (0, 2))))
+    expected = pd.DataFrame({"node": node, "value": value, "rows": draws, "ones": draws * one}).groupby(["node", "value"], as_index=False).sum()
+    found = forest.count_cells(node, value, (draws << 1 | one).astype("uint8"), nodes, 64)
+    assert [v.tolist() for v in found] == [expected[c].tolist() for c in expected]
