@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabclass.operators import forest
 from tabclass.operators import models as ML
+from tabclass.operators.grown_forest import SHARE_UNITS, GrownForest
 
 
 @pytest.fixture(scope="module")
@@ -49,3 +50,17 @@ def test_few_and_many_nodes_are_counted_alike(nodes):
     expected = pd.DataFrame({"node": node, "value": value, "rows": draws, "ones": draws * one}).groupby(["node", "value"], as_index=False).sum()
     found = forest.count_cells(node, value, (draws << 1 | one).astype("uint8"), nodes, 64)
     assert [v.tolist() for v in found] == [expected[c].tolist() for c in expected]
+
+
+def test_rows_walk_down_each_tree_once_for_all_settings(monkeypatch):
+    rng = np.random.default_rng(7)
+    x, y = rng.integers(0, 9, (300, 3)).astype("uint8"), rng.integers(0, 2, 300)
+    trees = [forest.grow_branch(x, y, np.ones(300, "uint8"), 2, 30, np.random.default_rng(i)).assign(tree=i) for i in range(2)]
+    grown, walks = GrownForest(pd.concat(trees).assign(threshold=lambda n: n["bin"] + 0.5)), []
+    candidates = [{"n_estimators": n, "max_depth": d, "min_samples_split": s} for n in (1, 2) for d in (None, 0, 3) for s in (2, 5, 10)]
+    expected = [np.rint(grown.shares(x * 1.0, c["max_depth"], c["min_samples_split"])[:, : c["n_estimators"]] * SHARE_UNITS).sum(axis=1)
+                for c in candidates]
+    leaves = GrownForest.leaves
+    monkeypatch.setattr(GrownForest, "leaves", lambda self, rows, root: walks.append(root) or leaves(self, rows, root))
+    assert (grown.share_sums(x * 1.0, candidates) == np.column_stack(expected)).all()
+    assert walks == grown.roots.tolist()
