@@ -289,6 +289,29 @@ def test_logistic_regression_matches_newton(spark):
     assert got == pytest.approx(list(w), abs=1e-4)
 
 
+def test_logistic_regression_takes_few_passes_for_metrics_that_almost_agree(spark):
+    rng = np.random.default_rng(7)
+    a = rng.normal(size=400)
+    x = np.column_stack([a, a + 0.01 * rng.normal(size=400), 50 * rng.normal(size=400)])
+    y = (a + rng.normal(size=400) > 0.5).astype(int)
+    df = spark.createDataFrame([(*map(float, xi), int(yi)) for xi, yi in zip(x, y)], "a double, b double, c double, label int")
+    spark.sparkContext.setJobGroup("logistic", "passes of the fit")
+    try:
+        model = fit_logistic_regression(df, ["a", "b", "c"])
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("logistic"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs <= 20
+    w = np.array([r["coefficient"] for r in logistic_coefficients(model, spark).collect()])
+    p = 1 / (1 + np.exp(-(x @ w[:3] + w[3])))
+    assert np.abs(np.append(x.T @ (p - y) + w[:3], (p - y).sum())).max() < 1e-6
+
+
+def test_logistic_regression_of_one_class_is_certain(spark):
+    df = spark.createDataFrame([(1, 0.5, 0), (2, -1.5, 0)], "module_id long, a double, label int")
+    assert [(r.score, r.prediction) for r in fit_logistic_regression(df, ["a"]).transform(df).collect()] == [(0.0, 0)] * 2
+
+
 def test_t_test_p_edges():
     assert t_test_p(1.0, 10) == 0.0 and t_test_p(None, 10) is None and t_test_p(0.5, 2) is None
     assert t_test_p(0.0, 10) == pytest.approx(1.0)
