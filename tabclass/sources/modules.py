@@ -30,6 +30,9 @@ FEATURES = NUMERIC_METRICS + TEXT_METRICS
 # Descriptive columns that are never features.
 DESCRIPTIVE = ["module_id", "system_id", "module_path", "measured_at", "ingested_at"]
 
+# So many versions of a snapshot table are merged into one at a time.
+MERGED_VERSIONS = 16
+
 
 def module_snapshot(modules: DataFrame) -> DataFrame:
     """Latest measurement of every module, all columns unchanged.
@@ -68,31 +71,49 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(found)
 
 
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
-    """The newest complete version of a snapshot table, or None if there is none."""
-    versions = _versions(spark, path)
-    if not versions:
+def _first_merged(version: int) -> int:
+    """The earliest version whose rows ``version`` holds too: every 16th one holds 16 versions, every 256th one 256, and so on."""
+    end, merged = version + 1, 1
+    while end % (merged * MERGED_VERSIONS) == 0:
+        merged *= MERGED_VERSIONS
+    return end - merged
+
+
+def _read_versions(spark: SparkSession, path: str, versions: list[int]) -> DataFrame | None:
+    """The rows of some versions, each read where it was merged last; a module may occur in several of them."""
+    parts: list[str] = []
+    before = float("inf")
+    for v in sorted(versions, reverse=True):
+        if v < before:
+            parts.append(f"{path.rstrip('/')}/v={v:08d}")
+            before = _first_merged(v)
+    if not parts:
         return None
-    return spark.read.parquet(f"{path.rstrip('/')}/v={versions[-1]:08d}")
+    rows = spark.read.parquet(*parts)
+    return rows if len(parts) == 1 else module_snapshot(rows)
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The snapshot as of the newest complete version of its table, or None if there is none."""
+    return _read_versions(spark, path, _versions(spark, path))
 
 
 def upsert_snapshot(spark: SparkSession, updates: DataFrame, path: str,
                     version: int | None = None) -> int:
     """Merge ``updates`` into the snapshot table at ``path`` and write a new version.
 
-    Each version is a complete Parquet folder; readers take the newest one with a
-    ``_SUCCESS`` marker, so a stopped write never becomes visible and a restart simply
-    writes it again.  Passing ``version`` (for example a micro-batch id) makes a repeated
-    call a no-op.  Returns the version that holds the result.
+    A version is a Parquet folder that holds its own updates, or from time to time those of a run of
+    versions, merged.  So a long run of updates does not rewrite the whole table each time, and a
+    reader merges few folders.  Only folders with a ``_SUCCESS`` marker count, so a stopped write
+    never becomes visible and a restart simply writes it again.  Passing ``version`` (for
+    example a micro-batch id) makes a repeated call a no-op.  Returns the version that holds the result.
     """
     versions = _versions(spark, path)
     if version is not None and version in versions:
         return version
     target = (versions[-1] + 1 if versions else 0) if version is None else version
-    older = [v for v in versions if v < target]
-    current = (spark.read.parquet(f"{path.rstrip('/')}/v={older[-1]:08d}")
-               if older else None)
-    merged = merge_snapshot(current, updates)
+    recent = _read_versions(spark, path, [v for v in versions if _first_merged(target) <= v < target])
+    merged = merge_snapshot(recent, updates)
     merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/v={target:08d}")
     return target
 

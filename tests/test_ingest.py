@@ -74,6 +74,19 @@ def test_snapshot_upsert_is_idempotent(spark):
     assert snap == {1: 1.0, 2: 2.0}
 
 
+def test_snapshot_upserts_rewrite_few_rows(spark, tmp_path):
+    path, latest, written = str(tmp_path / "snap"), {}, 0
+    for version in range(18):
+        # Each version brings two modules of its own, a newer row of module 0, and an older one of module 1.
+        rows = [(100 + version, 5, 0), (200 + version, 5, 0), (0, version, version), (1, 100 - version, version)]
+        upsert_snapshot(spark, spark.createDataFrame(rows, "module_id long, measured_at long, loc long"), path, version)
+        latest |= {100 + version: 0, 200 + version: 0, 0: version, 1: 0}
+        written += spark.read.parquet(f"{path}/v={version:08d}").count()
+        if version in (0, 2, 15, 17):
+            assert sorted((r.module_id, r.loc) for r in read_snapshot(spark, path).collect()) == sorted(latest.items())
+    assert written == 17 * 4 + 34
+
+
 def test_convert_exports_writes_each_file_once(spark, lines, tmp_path):
     from tabclass.plans.ingest import convert_exports
 
