@@ -152,6 +152,10 @@ def start_defect_scoring(stream: DataFrame, standardizer: Standardizer, model: G
 
 # ---------------------------------------------------------------- ARFF ingest
 
+#: Lines that a task parses at a time; parsing costs far more than their size suggests.
+PARSED_LINES = 10_000
+
+
 def start_arff_ingest(stream: DataFrame, out_path: str, quarantine_path: str, lines_path: str,
                       checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Convert exports as their lines arrive, in one piece or in several.
@@ -181,8 +185,13 @@ def start_arff_ingest(stream: DataFrame, out_path: str, quarantine_path: str, li
                 todo = (batch.filter(~F.col("file_name").isin(again))
                         .unionByName(kept.filter(F.col("file_name").isin(again))
                                      .dropDuplicates(["file_name", "line_no"])))
-            write(arff.bad_lines(arff.records(todo)), quarantine_path)
-            write(arff.convert(todo), out_path)
+            schema = arff.schema_lines(todo).checkpoint(eager=True)
+            # Neighbouring lines stay together, so a large export is shared by tasks and a small one is still one file.
+            dealt = todo.repartitionByRange(todo.count() // PARSED_LINES + 1, "file_name", "line_no")
+            parsed = arff.records(dealt, schema).persist()
+            write(arff.bad_lines(parsed), quarantine_path)
+            write(arff.typed_rows(parsed, arff.file_attributes(schema)), out_path)
+            parsed.unpersist()
         finally:
             batch.unpersist()
 

@@ -26,3 +26,11 @@ def test_an_export_that_arrives_in_pieces_is_converted_whole(spark, tmp_path):
         assert sorted((r.line_no, r.loc, r.defects) for r in rows if r.file_name == name) == want
     bad = spark.read.parquet(str(tmp_path / "bad")).collect()
     assert sorted((r.file_name, r.line_no) for r in bad) == [("a b.arff", 7), ("whole.arff", 7)]
+
+
+def test_tasks_share_a_large_export(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "PARSED_LINES", 2)
+    land(spark, tmp_path, "large.arff", 1, 8)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted((r.line_no, r.loc) for r in written.collect()) == [(5, 1.0), (6, 2.0), (8, 4.0)]
+    assert len(written.inputFiles()) > 1
