@@ -9,7 +9,7 @@ cannot be read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabclass.functions.parsing import (
@@ -37,16 +37,14 @@ MERGED_VERSIONS = 16
 def module_snapshot(modules: DataFrame) -> DataFrame:
     """Latest measurement of every module, all columns unchanged.
 
-    One aggregation keyed by ``module_id`` keeps the row with the greatest
-    ``measured_at``.  It combines map-side, so a module measured very often never sends
+    Rows are ranked by ``measured_at`` for each ``module_id``.  Spark drops all but the first before
+    they are dealt out too, so a module measured very often never sends
     all of its rows to one task; arrival time plays no part, so a late, older
     measurement never replaces a newer one.  Rows equal in key and time are copies, so
     the winner is unique.
     """
-    cols = modules.columns
-    winner = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("measured_at"))
-    return (modules.groupBy(KEY).agg(winner.alias("_row"))
-            .select(*[F.col(f"_row.{c}").alias(c) for c in cols]))
+    latest = Window.partitionBy(KEY).orderBy(F.desc("measured_at"))
+    return modules.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank")
 
 
 def merge_snapshot(current: DataFrame | None, updates: DataFrame) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tabclass.sources import arff
 from tabclass.sources.csv import read_csv, write_csv
-from tabclass.sources.modules import merge_snapshot, read_snapshot, upsert_snapshot
+from tabclass.sources.modules import (labelled_modules, merge_snapshot, module_snapshot, read_snapshot,
+                                      upsert_snapshot)
 
 # A small export made up for the test, with a bad line (two tokens) and blank lines.
 EXPORT = [
@@ -124,3 +125,14 @@ def test_class_distribution_reads_three_columns(spark, sf001):
     from tabclass.plans.profiling import class_distribution
     plan = class_distribution(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert "module_path" not in plan.split("Relation")[0]
+
+
+def test_the_modelling_table_leaves_out_paths(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/modules.parquet")
+    plan = labelled_modules(module_snapshot(rows))._jdf.queryExecution().executedPlan().toString()
+    assert "branch_count" in plan and "module_path" not in plan
+
+
+def test_the_latest_measurement_wins_once(spark):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (1, 7, "b"), (2, 1, None)], "module_id long, measured_at long, defects string")
+    assert sorted(map(tuple, module_snapshot(rows).collect())) == [(1, 7, "b"), (2, 1, None)]
