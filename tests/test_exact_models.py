@@ -37,6 +37,29 @@ def test_leaves_finished_in_parts(spark, monkeypatch):
     assert all(scores[i] == (0.25 if i >= 1000 else label) for i, _, _, label in rows)
 
 
+def test_a_tree_sorts_its_rows_once(monkeypatch):
+    rng, sort, sorts = np.random.default_rng(5), np.argsort, []
+    x, y = rng.integers(0, 9, (400, 4)).astype(float), rng.integers(0, 2, 400)
+    monkeypatch.setattr(np, "argsort", lambda *args, **named: sorts.append(1) or sort(*args, **named))
+    feature, threshold, below, share = exact_tree.grow(x, y)
+    assert len(sorts) == 1
+
+    def gini(part):
+        return 2 * part.sum() * (len(part) - part.sum()) / len(part)
+
+    def check(node, rows):
+        assert share[node] == y[rows].mean()
+        cuts = [(gini(y[rows[left]]) + gini(y[rows[~left]]))
+                for f in range(4) for v in np.unique(x[rows, f])[:-1] for left in [x[rows, f] <= v]]
+        if not below[node]:
+            return 1 if not cuts or share[node] in (0, 1) else pytest.fail("a leaf could be split")
+        left = x[rows, feature[node]] <= threshold[node]
+        assert gini(y[rows[left]]) + gini(y[rows[~left]]) == pytest.approx(min(cuts))
+        return 1 + check(below[node], rows[left]) + check(below[node] + 1, rows[~left])
+
+    assert check(0, np.arange(400)) == len(share) > 50
+
+
 def test_ties_in_distance():
     assert rank_neighbours(np.array([1.000000004, 1.0, 1.0000000005]), np.array([1, 9, 3])).tolist() == [2, 1, 0]
     assert rank_neighbours(np.array([0.0, 0.0]), np.array([5, 2])).tolist() == [1, 0]
